@@ -74,7 +74,7 @@ def enrich_with_profile(sales: DataFrame, users: DataFrame, as_of=AGE_AS_OF) ->
         F.first(F.struct(*sale_cols)).alias("sale"),
         F.max_by(
             F.struct("gender", "user_level", "birthday", F.lit(True).alias("known")),
-            F.struct("profile_seq", "profile_pos"),
+            F.when(F.col("profile_seq").isNotNull(), F.struct("profile_seq", "profile_pos")),
         ).alias("profile"),
     )
     known = F.coalesce(F.col("profile.known"), F.lit(False))

@@ -64,8 +64,8 @@ def device_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEVICE_FIRST_SEEN_SQL = f"""
 WITH {POSTS}
-SELECT mid, min(log_date) AS first_date, max(log_date) AS last_date, arg_min(ts, log_date) AS first_ts,
-       count(*) AS active_days, arg_min(uid, log_date) AS first_uid
+SELECT mid, min(log_date) AS first_date, max(log_date) AS last_date, arg_min_null(ts, log_date) AS first_ts,
+       count(*) AS active_days, arg_min_null(uid, log_date) AS first_uid
 FROM dd GROUP BY mid
 """
 

@@ -68,8 +68,8 @@ def user_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_DIMENSION_LOAD_SQL = f"""
 WITH {IMAGES}
-SELECT id, arg_max(login_name, (seq, pos)) AS login_name, arg_max(user_level, (seq, pos)) AS user_level,
-       arg_max(birthday, (seq, pos)) AS birthday, arg_max(gender, (seq, pos)) AS gender
+SELECT id, arg_max_null(login_name, (seq, pos)) AS login_name, arg_max_null(user_level, (seq, pos)) AS user_level,
+       arg_max_null(birthday, (seq, pos)) AS birthday, arg_max_null(gender, (seq, pos)) AS gender
 FROM ui WHERE id IS NOT NULL GROUP BY id
 """
 
@@ -170,8 +170,8 @@ j AS (
   WHERE abs(epoch_us(od.executed_at) - epoch_us(o.executed_at)) <= 300000000
 ),
 prof AS (
-  SELECT j.order_detail_id, arg_max(ui.gender, (ui.seq, ui.pos)) AS g, arg_max(ui.user_level, (ui.seq, ui.pos)) AS l,
-         arg_max(ui.birthday, (ui.seq, ui.pos)) AS b
+  SELECT j.order_detail_id, arg_max_null(ui.gender, (ui.seq, ui.pos)) AS g, arg_max_null(ui.user_level, (ui.seq, ui.pos)) AS l,
+         arg_max_null(ui.birthday, (ui.seq, ui.pos)) AS b
   FROM j JOIN ui ON ui.id = j.user_id AND ui.executed_at <= j.at GROUP BY j.order_detail_id
 )
 SELECT j.order_detail_id, order_id, order_status, create_time, user_id, sku_id, sku_name, sku_price,

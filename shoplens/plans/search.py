@@ -8,7 +8,9 @@ from shoplens.operators import search as S
 from shoplens.operators.ranking import global_rank, page
 from shoplens.plans.orders import sale_details
 
-HIT_ORDER = [F.desc("score"), F.asc("order_detail_id")]
+def hit_order():
+    """Score descending, ties by document id."""
+    return [F.desc("score"), F.asc("order_detail_id")]
 AGE_FACET_SIZE = 100
 GENDER_FACET_SIZE = 10
 
@@ -32,14 +34,14 @@ def match_text(spark: SparkSession, data_dir: str, date=REPORT_DATE, keyword: st
 def rank_matches(spark: SparkSession, data_dir: str, date=REPORT_DATE, keyword: str = SALES_KEYWORD) -> DataFrame:
     """Every match ranked by BM25 score, ties by document id."""
     hits = scored_hits(spark, data_dir, date, keyword).select("order_detail_id", "score")
-    return global_rank(hits, HIT_ORDER).select("rank", "order_detail_id", "score")
+    return global_rank(hits, hit_order()).select("rank", "order_detail_id", "score")
 
 
 def page_hits(spark: SparkSession, data_dir: str, date=REPORT_DATE, keyword: str = SALES_KEYWORD,
               startpage: int = 2, size: int = 5) -> DataFrame:
     """One 1-based page of ranked hits, each with its document id."""
     hits = scored_hits(spark, data_dir, date, keyword)
-    rows = page(hits, HIT_ORDER, (startpage - 1) * size, size)
+    rows = page(hits, hit_order(), (startpage - 1) * size, size)
     return rows.select(
         "rank", F.col("order_detail_id").alias("doc_id"), "order_id", "sku_name", "sku_price", "user_id", "score"
     )
@@ -94,7 +96,7 @@ def search_sales(spark: SparkSession, data_dir: str, date=REPORT_DATE, keyword:
                  startpage: int = 1, size: int = 20) -> DataFrame:
     """One page of a keyword search with the total and the age and gender shares on every row."""
     hits = scored_hits(spark, data_dir, date, keyword)
-    rows = page(hits, HIT_ORDER, (startpage - 1) * size, size)
+    rows = page(hits, hit_order(), (startpage - 1) * size, size)
     summary = search_summary(hits, date)
     return rows.join(F.broadcast(summary), "dt").select(
         "rank", "order_detail_id", "score", "sku_name", "user_id", "user_age", "user_gender", "total",

@@ -13,7 +13,7 @@ posts AS (
          epoch_us(received_at) // 1000 AS ts,
          CAST(DATE '1970-01-01' + CAST((epoch_us(received_at) + {LOCAL_OFFSET_US}) // 86400000000 AS INTEGER) AS DATE) AS log_date,
          lpad(CAST(((epoch_us(received_at) + {LOCAL_OFFSET_US}) // 3600000000) % 24 AS VARCHAR), 2, '0') AS log_hour,
-         NOT coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS malformed
+         NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS malformed
   FROM app_log
 ),
 p AS (
@@ -36,10 +36,10 @@ su AS (SELECT * FROM p WHERE NOT malformed AND type IS NOT DISTINCT FROM 'startu
 ev AS (SELECT * FROM p WHERE NOT malformed AND type IS DISTINCT FROM 'startup'),
 dd AS (
   SELECT log_date, mid,
-         arg_min(log_hour, (ts, log_offset)) AS log_hour, arg_min(uid, (ts, log_offset)) AS uid,
-         arg_min(appid, (ts, log_offset)) AS appid, arg_min(area, (ts, log_offset)) AS area,
-         arg_min(os, (ts, log_offset)) AS os, arg_min(ch, (ts, log_offset)) AS ch,
-         arg_min(vs, (ts, log_offset)) AS vs, min(ts) AS ts
+         arg_min_null(log_hour, (ts, log_offset)) AS log_hour, arg_min_null(uid, (ts, log_offset)) AS uid,
+         arg_min_null(appid, (ts, log_offset)) AS appid, arg_min_null(area, (ts, log_offset)) AS area,
+         arg_min_null(os, (ts, log_offset)) AS os, arg_min_null(ch, (ts, log_offset)) AS ch,
+         arg_min_null(vs, (ts, log_offset)) AS vs, min(ts) AS ts
   FROM su WHERE mid IS NOT NULL AND mid <> ''
   GROUP BY log_date, mid
 )"""
@@ -47,8 +47,8 @@ dd AS (
 IMAGES = """
 img AS (
   SELECT DISTINCT seq, executed_at, table_name, op, pos - 1 AS pos,
-         map_from_entries(list_transform(r.after, x -> (x.name, x.value))) AS a,
-         map_from_entries(list_transform(r.before, x -> (x.name, x.value))) AS b
+         map_from_entries(list_transform(r.after, lambda x: (x.name, x.value))) AS a,
+         map_from_entries(list_transform(r.before, lambda x: (x.name, x.value))) AS b
   FROM (SELECT seq, executed_at, table_name, op, unnest(rows) AS r, generate_subscripts(rows, 1) AS pos
         FROM binlog WHERE entry_type = 'ROWDATA' AND db_name = 'shop')
 ),

@@ -9,7 +9,9 @@ from shoplens.operators import search as S
 from shoplens.operators.ranking import page
 from shoplens.sources.tables import read_doc_mutations
 
-HIT_ORDER = [F.desc("score"), F.asc("index_name"), F.asc("doc_id")]
+def hit_order():
+    """Score descending, then index and id."""
+    return [F.desc("score"), F.asc("index_name"), F.asc("doc_id")]
 
 
 def apply_index_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +21,8 @@ def apply_index_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPLY_INDEX_MUTATIONS_SQL = """
 WITH k AS (SELECT *, coalesce(doc_id, 'auto_' || CAST(seq AS VARCHAR)) AS id FROM doc_mutations),
-l AS (SELECT index_name, id, arg_max(op, seq) AS op, arg_max(doc, seq) AS doc, max(seq) AS seq,
-             arg_max(written_at, seq) AS written_at FROM k GROUP BY index_name, id)
+l AS (SELECT index_name, id, arg_max_null(op, seq) AS op, arg_max_null(doc, seq) AS doc, max(seq) AS seq,
+             arg_max_null(written_at, seq) AS written_at FROM k GROUP BY index_name, id)
 SELECT index_name, id AS doc_id, doc, seq, written_at FROM l WHERE op = 'index'
 """
 
@@ -40,7 +42,7 @@ def search_documents(spark: SparkSession, data_dir: str, keyword: str = STAFF_KE
     """
     docs = union_indexes(spark, data_dir)
     hits = S.bm25(docs, "hobby", keyword, corpus=[])
-    shown = page(hits, HIT_ORDER, from_, size)
+    shown = page(hits, hit_order(), from_, size)
     buckets = hits.where(F.col("gender").isNotNull()).groupBy(F.col("gender").alias("key")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("age").alias("avg_age")
     )
