@@ -14,20 +14,23 @@ from shoplens.operators.posts import STARTUP_FIELDS, non_empty, startups
 DAU_COLUMNS = ["log_date", "mid", "log_hour", "uid", "appid", "area", "os", "ch", "vs", "ts"]
 
 
-def first_launch(posts: DataFrame) -> DataFrame:
+def first_launch(posts: DataFrame, with_offset: bool = False) -> DataFrame:
     """One row per (log_date, mid): that device's first startup of the day.
 
-    Startups without a device id are dropped.  ``min_by`` over a struct is a
+    Startups without a device id are dropped; ``with_offset`` also keeps the
+    winning row's ``log_offset`` (the tie-break, needed to merge partial
+    results).  ``min_by`` over a struct is a
     declarative aggregate, so Spark combines map-side before the shuffle and
     a device sending a third of all rows costs one partial row per task.
     """
     s = startups(posts).where(non_empty(F.col("mid")))
-    payload = [c for c in STARTUP_FIELDS if c not in ("mid", "type")] + ["log_hour", "ts"]
+    payload = [c for c in STARTUP_FIELDS if c not in ("mid", "type")] + ["log_hour", "ts", "log_offset"]
+    extra = ["log_offset"] if with_offset else []
     return (
         s.groupBy("log_date", "mid")
         .agg(F.min_by(F.struct(*payload), F.struct("ts", "log_offset")).alias("first"))
         .select("log_date", "mid", *[F.col(f"first.{c}").alias(c) for c in payload])
-        .select(*DAU_COLUMNS)
+        .select(*DAU_COLUMNS, *extra)
     )
 
 
