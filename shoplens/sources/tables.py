@@ -59,8 +59,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Reads one raw table with its declared schema, spread over the cluster's cores.
+
+    A large table arrives as many files and row groups and already scans in
+    parallel; a table stored as a single row group scans in one task, and
+    every JSON decode after it would too.  Only in that case are the rows
+    dealt round-robin to ``defaultParallelism`` partitions.  The check reads
+    the planned partition count, which costs a file listing, not a job.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions a DataFrame whose scan has fewer partitions than the session has cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_app_log(spark: SparkSession, data_dir: str) -> DataFrame:
