@@ -100,7 +100,7 @@ def alerting_windows(
     strict: bool = False,
 ) -> DataFrame:
     """``(ws, mid)`` of every window and device that meets the rule (unthrottled)."""
-    per_device = window_activity(ev, window_s, slide_s).groupBy("ws", "mid").agg(
+    per_device = window_activity(candidate_events(ev, min_claimants), window_s, slide_s).groupBy("ws", "mid").agg(
         F.count_if("coupon").alias("claimants"),
         F.bool_or(F.col("coupon") & F.col("click")).alias("claimant_clicked"),
         F.bool_and("coupon").alias("all_claimed"),
@@ -111,6 +111,25 @@ def alerting_windows(
     return per_device.where(rule).select("ws", "mid")
 
 
+def candidate_events(ev: DataFrame, min_claimants: int = ALERT_MIN_CLAIMANTS) -> DataFrame:
+    """Events of devices on which at least ``min_claimants`` accounts ever claimed a coupon.
+
+    A window's claimants are a subset of its device's claimants over all
+    time, so no other device can alert: dropping them is exact and removes
+    most single-account devices before any event is spread over windows.
+    The device list is an aggregate with one row per device; the semi-join
+    is left to adaptive execution to broadcast or shuffle by its size.
+    """
+    devices = (
+        ev.where(F.col("evid") == F.lit(COUPON))
+        .groupBy("mid")
+        .agg(F.count_distinct("uid").alias("claimants"))
+        .where(F.col("claimants") >= F.lit(min_claimants))
+        .select("mid")
+    )
+    return ev.join(devices, "mid", "left_semi")
+
+
 def throttle(windows: DataFrame, window_s: int = ALERT_WINDOW_SECONDS, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """At most one alert per device and local minute of the window end: the latest window end wins.
 
@@ -124,33 +143,38 @@ def throttle(windows: DataFrame, window_s: int = ALERT_WINDOW_SECONDS, offset_ho
 
 
 def alert_details(
-    ev: DataFrame, windows: DataFrame, window_s: int = ALERT_WINDOW_SECONDS, slide_s: int = ALERT_SLIDE_SECONDS
+    ev: DataFrame,
+    windows: DataFrame,
+    window_s: int = ALERT_WINDOW_SECONDS,
+    slide_s: int = ALERT_SLIDE_SECONDS,
+    min_claimants: int = ALERT_MIN_CLAIMANTS,
 ) -> DataFrame:
-    """The arrays of each alerting ``(ws, mid)``: sorted claimants, their coupon items, their actions.
+    """The arrays of each alerting window: sorted claimants, their coupon items, their actions.
 
-    Claimants are re-derived for the given windows only; each claimant's
-    window is spread over its panes and joined to that account's pane
-    contents on (device, account, pane).  Actions are ordered by
+    ``windows`` has ``ws`` and ``mid`` and may carry more key columns (such
+    as ``alert_id``), which are kept.  Each window is spread over its panes
+    and joined to the pane contents of its device on (device, pane);
+    claimants are re-derived from those panes.  Actions are ordered by
     (ts, uid, evid) with repeats kept.
     """
     _check(window_s, slide_s)
     slide_ms = slide_s * 1000
-    panes = with_pane(ev, slide_s).groupBy("mid", "uid", "pane").agg(
+    keys = windows.columns
+    panes = with_pane(candidate_events(ev, min_claimants), slide_s).groupBy("mid", "uid", "pane").agg(
         F.bool_or(F.col("evid") == F.lit(COUPON)).alias("coupon"),
         F.collect_list(F.struct("ts", "uid", "evid")).alias("acts"),
         F.collect_set(F.when(F.col("evid") == F.lit(COUPON), F.col("itemid"))).alias("items"),
     )
     n_panes = window_s // slide_s
-    spread = windows.select(
-        "ws", "mid", F.explode(F.sequence(F.col("ws"), F.col("ws") + F.lit((n_panes - 1) * slide_ms), F.lit(slide_ms))).alias("pane")
-    )
+    last = F.col("ws") + F.lit((n_panes - 1) * slide_ms)
+    spread = windows.select(*keys, F.explode(F.sequence(F.col("ws"), last, F.lit(slide_ms))).alias("pane"))
     in_window = spread.join(panes, ["mid", "pane"])
-    claim = in_window.groupBy("ws", "mid", "uid").agg(
+    claim = in_window.groupBy(*keys, "uid").agg(
         F.bool_or("coupon").alias("coupon"),
         F.flatten(F.collect_list("acts")).alias("acts"),
         F.flatten(F.collect_list("items")).alias("items"),
     ).where(F.col("coupon"))
-    return claim.groupBy("ws", "mid").agg(
+    return claim.groupBy(*keys).agg(
         F.array_sort(F.collect_list("uid")).alias("uids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("item_ids"),
         F.transform(F.array_sort(F.flatten(F.collect_list("acts"))), lambda a: a["evid"]).alias("events"),
@@ -166,7 +190,7 @@ def coupon_alerts(
 ) -> DataFrame:
     """Every alerting window and device with its claimants, items and actions (unthrottled)."""
     windows = alerting_windows(ev, window_s, slide_s, min_claimants, strict)
-    details = alert_details(ev, windows, window_s, slide_s)
+    details = alert_details(ev, windows, window_s, slide_s, min_claimants)
     return details.select(*_window_bounds(window_s), "mid", "uids", "item_ids", "events")
 
 
@@ -179,9 +203,9 @@ def alert_documents(
 ) -> DataFrame:
     """Throttled alert documents keyed by ``alert_id``: one per device and minute of the window end."""
     kept = throttle(alerting_windows(ev, window_s, slide_s, min_claimants), window_s, offset_hours)
-    details = alert_details(ev, kept.select("ws", "mid"), window_s, slide_s)
+    details = alert_details(ev, kept, window_s, slide_s, min_claimants)
     end = F.col("ws") + F.lit(window_s * 1000)
-    return kept.join(details, ["ws", "mid"]).select(
+    return details.select(
         "alert_id",
         local_date(F.timestamp_millis(end), offset_hours).alias("dt"),
         "mid",

@@ -46,7 +46,12 @@ def decode_posts(
     """
     parsed = F.from_json("body", _POST_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     body = ["body"] if keep_body else []
-    df = app_log.select("log_offset", "received_at", "logger_host", *body, parsed.alias("j"))
+    # The parse sits in a one-row generator so that filters on its fields
+    # stay above it: pushed below a plain projection, each filter would
+    # inline and re-run the JSON parse.
+    df = app_log.select(
+        "log_offset", "received_at", "logger_host", *body, F.inline(F.array(F.struct(parsed.alias("j"))))
+    )
     malformed = F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull()
     return df.select(
         "log_offset",
