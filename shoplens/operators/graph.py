@@ -5,13 +5,14 @@ Label propagation on the account-device graph, run as DataFrame joins and
 many rounds as the widest component is long, so every round also jumps
 each label to its label's label, which shortens chains quickly.  Lineage is cut with a reliable checkpoint each round so long
 runs neither grow the plan nor replay from the start after a lost executor.
+The folder is the one the cluster names in ``spark.checkpoint.dir``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.posts import non_empty
-from shoplens.sources.checkpoints import ensure_checkpoint_dir
+from shoplens.sources.checkpoints import work_path
 
 
 def account_device_edges(posts: DataFrame) -> DataFrame:
@@ -24,34 +25,40 @@ def account_device_edges(posts: DataFrame) -> DataFrame:
 
 
 def connected_accounts(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(uid, ring_id)``: each account with the smallest uid (text order) of its component."""
+    """``(uid, ring_id)``: each account with the smallest uid (text order) of its component.
+
+    Each round's labels are written once as Parquet under the session's
+    checkpoint folder and read back, so a round is computed exactly once,
+    the plan never grows, and a lost executor only repeats its own round.
+    """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
-    for _ in range(max_rounds):
+    root = work_path(spark, "account_rings")
+    edges = _materialize(edges, f"{root}/edges")
+    labels = _materialize(edges.select("uid").distinct().withColumn("label", F.col("uid")), f"{root}/labels_0")
+    for n in range(1, max_rounds + 1):
         # Smallest label among the accounts of each device, then back to the accounts.
         device_label = edges.join(labels, "uid").groupBy("mid").agg(F.min("label").alias("label"))
         via_devices = edges.join(device_label, "mid").groupBy("uid").agg(F.min("label").alias("cand"))
         stepped = labels.join(via_devices, "uid", "left").select(
-            "uid", F.least("label", F.coalesce("cand", "label")).alias("label")
+            "uid", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label")
         )
         # Pointer jump: adopt the label of the account named by the label.
         jump = stepped.select(F.col("uid").alias("label"), F.col("label").alias("jumped"))
-        new_labels = (
-            stepped.join(jump, "label", "left")
-            .select("uid", F.least("label", F.coalesce("jumped", "label")).alias("label"))
-            .checkpoint()
+        new_labels = _materialize(
+            stepped.join(jump, "label", "left").select(
+                "uid", "old", F.least("label", F.coalesce("jumped", "label")).alias("label")
+            ),
+            f"{root}/labels_{n}",
         )
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "uid").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("account rings did not converge; raise max_rounds")
-    return labels.select("uid", F.col("label").alias("ring_id"))
+        labels = new_labels.select("uid", "label")
+        if new_labels.where(F.col("label") != F.col("old")).limit(1).count() == 0:
+            return labels.select("uid", F.col("label").alias("ring_id"))
+    raise RuntimeError("account rings did not converge; raise max_rounds")
+
+
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def shared_device_rings(posts: DataFrame, max_rounds: int = 64) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.defaults import ALERT_MIN_CLAIMANTS, ALERT_SLIDE_SECONDS, ALERT_WINDOW_SECONDS
 from shoplens.operators import alerts as AL
 from shoplens.operators.posts import decode_posts
+from shoplens.sources.checkpoints import materialize
 from shoplens.sources.tables import read_app_log
 
 
@@ -36,11 +37,16 @@ def coupon_alert_index(spark: SparkSession, data_dir: str, window_s: int = ALERT
     return AL.alert_documents(_events(spark, data_dir), window_s, slide_s, min_claimants)
 
 
+def _alert_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert documents, written once for reports that read them several times."""
+    return materialize(coupon_alert_index(spark, data_dir), "coupon_alert_index")
+
+
 def top_alert_items(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Per day, the items found in the most alert documents."""
-    return AL.top_alert_items(coupon_alert_index(spark, data_dir), top)
+    return AL.top_alert_items(_alert_index(spark, data_dir), top)
 
 
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: alert documents and the devices, accounts and items they flag."""
-    return AL.alert_daily_summary(coupon_alert_index(spark, data_dir))
+    return AL.alert_daily_summary(_alert_index(spark, data_dir))

@@ -7,6 +7,7 @@ from shoplens.defaults import REPORT_DATE, SALES_KEYWORD
 from shoplens.operators import search as S
 from shoplens.operators.ranking import global_rank, page
 from shoplens.plans.orders import sale_details
+from shoplens.sources.checkpoints import materialize
 
 def hit_order():
     """Score descending, ties by document id."""
@@ -16,7 +17,8 @@ GENDER_FACET_SIZE = 10
 
 
 def _corpus(spark: SparkSession, data_dir: str, date) -> DataFrame:
-    return sale_details(spark, data_dir, dt=date)
+    """The day's sale-detail index, written once so every branch of a search scans it instead of rebuilding it."""
+    return materialize(sale_details(spark, data_dir, dt=date), "sale_detail_index")
 
 
 def scored_hits(spark: SparkSession, data_dir: str, date=REPORT_DATE, keyword: str = SALES_KEYWORD) -> DataFrame:

@@ -7,6 +7,7 @@ from shoplens.defaults import STAFF_KEYWORD
 from shoplens.operators import documents as D
 from shoplens.operators import search as S
 from shoplens.operators.ranking import page
+from shoplens.sources.checkpoints import materialize
 from shoplens.sources.tables import read_doc_mutations
 
 def hit_order():
@@ -40,7 +41,7 @@ def search_documents(spark: SparkSession, data_dir: str, keyword: str = STAFF_KE
     a gender value, its hit count and mean age.  Total hits and the best
     score repeat on every row.
     """
-    docs = union_indexes(spark, data_dir)
+    docs = materialize(union_indexes(spark, data_dir), "staff_documents")
     hits = S.bm25(docs, "hobby", keyword, corpus=[])
     shown = page(hits, hit_order(), from_, size)
     buckets = hits.where(F.col("gender").isNotNull()).groupBy(F.col("gender").alias("key")).agg(
