@@ -26,7 +26,7 @@ def hourly_distinct_sketches(posts: DataFrame) -> DataFrame:
     return valid.groupBy("log_date", "log_hour").agg(
         F.hll_sketch_agg(device, HLL_LG_K).alias("devices_sketch"),
         F.hll_sketch_agg(account, HLL_LG_K).alias("accounts_sketch"),
-        F.count_if(is_startup & non_empty(F.col("mid"))).alias("startups"),
+        F.count_if(is_startup).alias("startups"),
     )
 
 

@@ -182,6 +182,18 @@ def dau_first_batch_wins(spark: SparkSession, data_dir: str, batch_rows: int = 1
     return A.first_batch_wins(posts, "batch")
 
 
+DAU_FIRST_BATCH_WINS_SQL = f"""
+WITH {POSTS},
+b AS (SELECT *, CAST(floor(log_offset / 1000) AS BIGINT) AS batch FROM su WHERE mid <> '')
+SELECT log_date, mid, arg_min_null(log_hour, (batch, ts, log_offset)) AS log_hour,
+       arg_min_null(uid, (batch, ts, log_offset)) AS uid, arg_min_null(appid, (batch, ts, log_offset)) AS appid,
+       arg_min_null(area, (batch, ts, log_offset)) AS area, arg_min_null(os, (batch, ts, log_offset)) AS os,
+       arg_min_null(ch, (batch, ts, log_offset)) AS ch, arg_min_null(vs, (batch, ts, log_offset)) AS vs,
+       arg_min_null(ts, (batch, ts, log_offset)) AS ts, min(batch) AS first_batch
+FROM b GROUP BY log_date, mid
+"""
+
+
 def approx_dau_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active devices and accounts per day from hourly HLL sketches merged per day."""
     return S.approx_dau_daily(_posts(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.defaults import ALERT_MIN_CLAIMANTS, ALERT_SLIDE_SECONDS, ALERT_WINDOW_SECONDS
 from shoplens.operators import alerts as AL
 from shoplens.operators.posts import decode_posts
+from shoplens.plans.sql import POSTS
 from shoplens.sources.checkpoints import materialize
 from shoplens.sources.tables import read_app_log
 
@@ -19,6 +20,17 @@ def coupon_claimants(spark: SparkSession, data_dir: str, window_s: int = ALERT_W
     return AL.coupon_claimants(_events(spark, data_dir), window_s, slide_s)
 
 
+COUPON_CLAIMANTS_SQL = f"""
+WITH {POSTS},
+e AS (SELECT mid, uid, evid, ts FROM ev WHERE mid <> '' AND uid <> '' AND evid <> ''),
+w AS (SELECT mid, uid, evid, unnest(generate_series(ts // 10000 * 10000 - 290000, ts // 10000 * 10000, 10000)) AS ws
+      FROM e)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 300000) * 1000) AS window_end, mid, uid,
+       count(*) AS events, bool_or(evid = 'clickItem') AS clicked
+FROM w GROUP BY ws, mid, uid HAVING bool_or(evid = 'coupon')
+"""
+
+
 def coupon_alerts(spark: SparkSession, data_dir: str, window_s: int = ALERT_WINDOW_SECONDS,
                   slide_s: int = ALERT_SLIDE_SECONDS, min_claimants: int = ALERT_MIN_CLAIMANTS) -> DataFrame:
     """Every window and device where enough accounts claimed coupons and no claimant clicked an item."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import posts as P
 from shoplens.operators import quality as Q
-from shoplens.plans.sql import POSTS
+from shoplens.plans.sql import IMAGES, POSTS
 from shoplens.sources.tables import read_app_log, read_binlog
 
 
@@ -72,6 +72,18 @@ def bad_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.bad_record_report(rejected_records(spark, data_dir))
 
 
+BAD_RECORD_REPORT_SQL = f"""
+WITH {POSTS}, {IMAGES},
+r AS (
+  SELECT 'app_log' AS source, 'malformed_body' AS reason, count(*) AS records FROM p WHERE malformed
+  UNION ALL SELECT 'app_log', 'missing_mid', count(*) FROM su WHERE mid IS NULL OR mid = ''
+  UNION ALL SELECT 'binlog', 'bad_create_time', count(*) FROM oi WHERE create_local IS NULL
+  UNION ALL SELECT 'binlog', 'bad_amount', count(*) FROM oi WHERE TRY_CAST(total_amount AS DECIMAL(18,2)) IS NULL
+)
+SELECT * FROM r WHERE records > 0
+"""
+
+
 def malformed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """App-log rows whose body is not a JSON object."""
     posts = P.decode_posts(read_app_log(spark, data_dir), keep_body=True)

@@ -10,7 +10,7 @@ from shoplens.operators import revenue as R
 from shoplens.operators import sales as S
 from shoplens.operators.ranking import top_per_group
 from shoplens.operators.sketches import approx_amount_quantiles
-from shoplens.plans.sql import IMAGES
+from shoplens.plans.sql import IMAGES, MASK_PHONE, POSTS, SALE_DETAILS
 from shoplens.sources.tables import read_binlog
 
 
@@ -27,6 +27,16 @@ def parse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PARSE_ORDERS_SQL = f"""
+WITH {IMAGES}
+SELECT seq, pos, id, user_id, {MASK_PHONE.format(col="consignee_tel")} AS consignee_tel,
+       TRY_CAST(total_amount AS DECIMAL(18,2)) AS total_amount, create_time, CAST(create_local AS DATE) AS create_date,
+       CAST(hour(create_local) AS VARCHAR) AS create_hour,
+       CASE WHEN create_local IS NULL THEN 'bad_create_time' END AS error
+FROM oi
+"""
+
+
 def parse_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order-line insert image, typed."""
     decoded = C.decode_details(C.detail_images(read_binlog(spark, data_dir), distinct=True))
@@ -61,6 +71,16 @@ def orders_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.order_records(orders(spark, data_dir))
 
 
+ORDERS_TABLE_LOAD_SQL = f"""
+WITH {IMAGES}
+SELECT id, consignee, {MASK_PHONE.format(col="consignee_tel")} AS consignee_tel,
+       TRY_CAST(total_amount AS DECIMAL(18,2)) AS total_amount, order_status, user_id, payment_way, delivery_address,
+       order_comment, out_trade_no, trade_body, create_time, operate_time, expire_time, tracking_no, parent_order_id,
+       img_url, province_id, CAST(create_local AS DATE) AS create_date, CAST(hour(create_local) AS VARCHAR) AS create_hour
+FROM orders
+"""
+
+
 def user_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current profile."""
     return C.user_dimension(C.user_images(read_binlog(spark, data_dir)))
@@ -119,6 +139,20 @@ def late_order_report(spark: SparkSession, data_dir: str, delay_seconds: int = L
     return R.late_order_report(orders(spark, data_dir), delay_seconds)
 
 
+LATE_ORDER_REPORT_SQL = f"""
+WITH {IMAGES},
+l AS (
+  SELECT CAST(create_local AS DATE) AS create_date, CAST(hour(create_local) AS VARCHAR) AS create_hour,
+         epoch_us(executed_at) // 1000000 - (CAST(epoch(create_local) AS BIGINT) - 28800) AS lag_s,
+         TRY_CAST(total_amount AS DECIMAL(18,2)) AS amount
+  FROM orders
+)
+SELECT create_date, create_hour, count(*) AS orders, count(*) FILTER (WHERE lag_s > 300) AS late_orders,
+       CAST(sum(amount) FILTER (WHERE lag_s > 300) AS DOUBLE) AS late_gmv, max(lag_s) AS max_lag_s
+FROM l GROUP BY 1, 2
+"""
+
+
 def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-amount quartiles and the 90th and 99th percentiles per day."""
     return approx_amount_quantiles(orders(spark, data_dir))
@@ -161,27 +195,10 @@ def sale_detail_index(spark: SparkSession, data_dir: str, as_of=AGE_AS_OF) -> Da
 
 
 SALE_DETAIL_INDEX_SQL = f"""
-WITH {IMAGES},
-j AS (
-  SELECT od.id AS order_detail_id, od.order_id, o.order_status, o.create_time, o.user_id, od.sku_id, od.sku_name,
-         TRY_CAST(od.order_price AS DOUBLE) AS sku_price, CAST(o.create_local AS DATE) AS dt,
-         greatest(od.executed_at, o.executed_at) AS at
-  FROM od JOIN orders o ON od.order_id = o.id
-  WHERE abs(epoch_us(od.executed_at) - epoch_us(o.executed_at)) <= 300000000
-),
-prof AS (
-  SELECT j.order_detail_id, arg_max_null(ui.gender, (ui.seq, ui.pos)) AS g, arg_max_null(ui.user_level, (ui.seq, ui.pos)) AS l,
-         arg_max_null(ui.birthday, (ui.seq, ui.pos)) AS b
-  FROM j JOIN ui ON ui.id = j.user_id AND ui.executed_at <= j.at GROUP BY j.order_detail_id
-)
-SELECT j.order_detail_id, order_id, order_status, create_time, user_id, sku_id, sku_name, sku_price,
-       prof.g AS user_gender,
-       CASE WHEN prof.order_detail_id IS NULL THEN 0
-            ELSE coalesce(CAST(trunc(date_diff('day',
-                 CASE WHEN regexp_full_match(prof.b, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(prof.b AS DATE) END,
-                 DATE '2026-03-15') / 365) AS INTEGER), 0) END AS user_age,
-       prof.l AS user_level, prof.order_detail_id IS NOT NULL AS user_known, dt
-FROM j LEFT JOIN prof USING (order_detail_id)
+WITH {IMAGES}, {SALE_DETAILS}
+SELECT order_detail_id, order_id, order_status, create_time, user_id, sku_id, sku_name, sku_price, user_gender,
+       user_age, user_level, user_known, dt
+FROM sd
 """
 
 
@@ -192,11 +209,33 @@ def top_skus_daily(spark: SparkSession, data_dir: str, top: int = 10) -> DataFra
     return top_per_group(per_sku, ["dt"], order, top).select("dt", "rank", "sku_id", "quantity", "revenue", "lines")
 
 
+TOP_SKUS_DAILY_SQL = f"""
+WITH {IMAGES}, {SALE_DETAILS},
+s AS (
+  SELECT dt, sku_id, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS quantity,
+         CAST(sum(sku_price * coalesce(quantity, 0)) AS DOUBLE) AS revenue, count(*) AS lines
+  FROM sd GROUP BY dt, sku_id
+)
+SELECT dt, rank, sku_id, quantity, revenue, lines FROM (
+  SELECT *, row_number() OVER (PARTITION BY dt ORDER BY quantity DESC, revenue DESC, sku_id) AS rank FROM s
+) WHERE rank <= 10
+"""
+
+
 def sales_by_age_gender_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines, value and buyers per day, buyer age band and gender."""
     return S.sales_by_age_gender_daily(sale_details(spark, data_dir))
 
 
+SALES_BY_AGE_GENDER_DAILY_SQL = f"""
+WITH {IMAGES}, {SALE_DETAILS}
+SELECT dt, CASE WHEN user_age < 20 THEN 'under_20' WHEN user_age < 30 THEN '20_29' ELSE '30_up' END AS age_band,
+       user_gender AS gender, count(*) AS lines, CAST(sum(sku_price) AS DOUBLE) AS value,
+       count(DISTINCT user_id) AS buyers
+FROM sd GROUP BY 1, 2, 3
+"""
+
+
 def user_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how many updates there were and which kept fields they changed."""
     return C.user_changes(read_binlog(spark, data_dir))
@@ -218,6 +257,27 @@ def user_demographics(spark: SparkSession, data_dir: str, as_of=AGE_AS_OF) -> Da
     return S.user_demographics(user_dimension_load(spark, data_dir), as_of)
 
 
+USER_DEMOGRAPHICS_SQL = f"""
+WITH {IMAGES},
+u AS (
+  SELECT id, arg_max_null(user_level, (seq, pos)) AS user_level, arg_max_null(gender, (seq, pos)) AS gender,
+         arg_max_null(birthday, (seq, pos)) AS birthday
+  FROM ui WHERE id IS NOT NULL GROUP BY id
+),
+a AS (
+  SELECT *, CAST(trunc(date_diff('day',
+         CASE WHEN regexp_full_match(birthday, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(birthday AS DATE) END,
+         DATE '2026-03-15') / 365) AS INTEGER) AS age
+  FROM u
+)
+SELECT user_level, gender,
+       CASE WHEN age IS NULL THEN 'unknown' WHEN age < 20 THEN 'under_20' WHEN age < 30 THEN '20_29' ELSE '30_up' END
+         AS age_band,
+       count(*) AS users
+FROM a GROUP BY 1, 2, 3
+"""
+
+
 def change_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change entries and changed rows per hour, database, table and operation."""
     return Q.change_volume_hourly(read_binlog(spark, data_dir))

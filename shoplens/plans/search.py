@@ -7,6 +7,7 @@ from shoplens.defaults import REPORT_DATE, SALES_KEYWORD
 from shoplens.operators import search as S
 from shoplens.operators.ranking import global_rank, page
 from shoplens.plans.orders import sale_details
+from shoplens.plans.sql import IMAGES, SALE_DETAILS, TOKEN_RE2
 from shoplens.sources.checkpoints import materialize
 
 def hit_order():
@@ -28,11 +29,24 @@ def scored_hits(spark: SparkSession, data_dir: str, date=REPORT_DATE, keyword: s
 
 def match_text(spark: SparkSession, data_dir: str, date=REPORT_DATE, keyword: str = SALES_KEYWORD) -> DataFrame:
     """One day's sale details whose sku name shares a token with the keyword."""
-    return S.match_text(_corpus(spark, data_dir, date), "sku_name", keyword).select(
+    return S.match_text(sale_details(spark, data_dir, dt=date), "sku_name", keyword).select(
         "order_detail_id", "sku_name", "matched"
     )
 
 
+MATCH_TEXT_SQL = f"""
+WITH {IMAGES}, {SALE_DETAILS},
+kw AS (SELECT list_distinct(regexp_extract_all(lower('蓝色 手机'), '{TOKEN_RE2}')) AS k),
+x AS (
+  SELECT order_detail_id, sku_name,
+         len(list_intersect(list_distinct(regexp_extract_all(lower(sku_name), '{TOKEN_RE2}')), (SELECT k FROM kw)))
+           AS matched
+  FROM sd WHERE dt = DATE '2026-03-05'
+)
+SELECT order_detail_id, sku_name, CAST(matched AS INTEGER) AS matched FROM x WHERE matched > 0
+"""
+
+
 def rank_matches(spark: SparkSession, data_dir: str, date=REPORT_DATE, keyword: str = SALES_KEYWORD) -> DataFrame:
     """Every match ranked by BM25 score, ties by document id."""
     hits = scored_hits(spark, data_dir, date, keyword).select("order_detail_id", "score")

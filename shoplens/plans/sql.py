@@ -82,3 +82,33 @@ ui AS (
          a['birthday'] AS birthday, a['gender'] AS gender
   FROM img WHERE table_name = 'user_info' AND op IN ('INSERT', 'UPDATE')
 )"""
+
+# Search tokens in RE2: a Han character, or a run of letters and digits that are not Han.
+TOKEN_RE2 = r"\p{Han}|(?:[^\p{Han}\P{L}]|[^\p{Han}\P{N}])+"
+
+# Masks the middle of each run of 7+ ASCII word characters.
+MASK_PHONE = "regexp_replace({col}, '([A-Za-z0-9_]{{3}})[A-Za-z0-9_]*([A-Za-z0-9_]{{4}})', '\\1****\\2', 'g')"
+
+SALE_DETAILS = r"""
+j AS (
+  SELECT od.id AS order_detail_id, od.order_id, o.order_status, o.create_time, o.user_id, od.sku_id, od.sku_name,
+         TRY_CAST(od.order_price AS DOUBLE) AS sku_price, TRY_CAST(od.sku_num AS INTEGER) AS quantity,
+         CAST(o.create_local AS DATE) AS dt, greatest(od.executed_at, o.executed_at) AS at
+  FROM od JOIN orders o ON od.order_id = o.id
+  WHERE abs(epoch_us(od.executed_at) - epoch_us(o.executed_at)) <= 300000000
+),
+prof AS (
+  SELECT j.order_detail_id, arg_max_null(ui.gender, (ui.seq, ui.pos)) AS g,
+         arg_max_null(ui.user_level, (ui.seq, ui.pos)) AS l, arg_max_null(ui.birthday, (ui.seq, ui.pos)) AS b
+  FROM j JOIN ui ON ui.id = j.user_id AND ui.executed_at <= j.at GROUP BY j.order_detail_id
+),
+sd AS (
+  SELECT j.order_detail_id, order_id, order_status, create_time, user_id, sku_id, sku_name, sku_price,
+         prof.g AS user_gender,
+         CASE WHEN prof.order_detail_id IS NULL THEN 0
+              ELSE coalesce(CAST(trunc(date_diff('day',
+                   CASE WHEN regexp_full_match(prof.b, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(prof.b AS DATE) END,
+                   DATE '2026-03-15') / 365) AS INTEGER), 0) END AS user_age,
+         prof.l AS user_level, prof.order_detail_id IS NOT NULL AS user_known, dt, quantity
+  FROM j LEFT JOIN prof USING (order_detail_id)
+)"""

@@ -33,6 +33,19 @@ def union_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.staff_fields(apply_index_mutations(spark, data_dir))
 
 
+UNION_INDEXES_SQL = """
+WITH k AS (SELECT *, coalesce(doc_id, 'auto_' || CAST(seq AS VARCHAR)) AS id FROM doc_mutations),
+l AS (SELECT index_name, id, arg_max_null(op, seq) AS op, arg_max_null(doc, seq) AS doc FROM k GROUP BY index_name, id),
+live AS (SELECT index_name, id AS doc_id, doc FROM l WHERE op = 'index')
+SELECT index_name, '_doc' AS doc_type, doc_id, json_extract_string(doc, '$.empid') AS empid,
+       json_extract_string(doc, '$.name') AS name, json_extract_string(doc, '$.gender') AS gender,
+       json_extract_string(doc, '$.hobby') AS hobby,
+       TRY_CAST(trim(json_extract_string(doc, '$.balance')) AS DOUBLE) AS balance,
+       CAST(trunc(TRY_CAST(trim(json_extract_string(doc, '$.age')) AS DOUBLE)) AS INTEGER) AS age
+FROM live
+"""
+
+
 def search_documents(spark: SparkSession, data_dir: str, keyword: str = STAFF_KEYWORD,
                      from_: int = 0, size: int = 10) -> DataFrame:
     """Hobby search across both indexes: a page of ranked hits and per-gender counts and mean age.

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.plans import activity, dashboard, logs, orders, staff
+from shoplens.plans import activity, alerts, dashboard, logs, orders, search, staff
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -36,6 +36,17 @@ CASES = {
     "hourly_comparison": (dashboard.hourly_comparison, dashboard.HOURLY_COMPARISON_SQL),
     "active_buyers_daily": (dashboard.active_buyers_daily, dashboard.ACTIVE_BUYERS_DAILY_SQL),
     "apply_index_mutations": (staff.apply_index_mutations, staff.APPLY_INDEX_MUTATIONS_SQL),
+    "orders_table_load": (orders.orders_table_load, orders.ORDERS_TABLE_LOAD_SQL),
+    "parse_orders": (orders.parse_orders, orders.PARSE_ORDERS_SQL),
+    "late_order_report": (orders.late_order_report, orders.LATE_ORDER_REPORT_SQL),
+    "top_skus_daily": (orders.top_skus_daily, orders.TOP_SKUS_DAILY_SQL),
+    "sales_by_age_gender_daily": (orders.sales_by_age_gender_daily, orders.SALES_BY_AGE_GENDER_DAILY_SQL),
+    "user_demographics": (orders.user_demographics, orders.USER_DEMOGRAPHICS_SQL),
+    "bad_record_report": (logs.bad_record_report, logs.BAD_RECORD_REPORT_SQL),
+    "dau_first_batch_wins": (activity.dau_first_batch_wins, activity.DAU_FIRST_BATCH_WINS_SQL),
+    "union_indexes": (staff.union_indexes, staff.UNION_INDEXES_SQL),
+    "coupon_claimants": (alerts.coupon_claimants, alerts.COUPON_CLAIMANTS_SQL),
+    "match_text": (search.match_text, search.MATCH_TEXT_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
