@@ -103,3 +103,8 @@ def age_years(birthday: Column, as_of) -> Column:
     """
     days = F.datediff(F.lit(as_of).cast("date"), parse_local_date(birthday))
     return (days / F.lit(365)).cast("int")
+
+
+def hour_map(hour: str, value: str) -> Column:
+    """Aggregate folding (hour, value) rows into a sparse ``MAP<hour, value>``; hours without rows are absent."""
+    return F.map_from_entries(F.collect_list(F.struct(F.col(hour), F.col(value))))

@@ -51,6 +51,15 @@ def first_batch_wins(posts: DataFrame, batch: str = "batch") -> DataFrame:
     )
 
 
+def drop_seen(device_days: DataFrame, seen: DataFrame) -> DataFrame:
+    """Device-days whose (log_date, mid) is not already in ``seen``: a left anti-join on the key.
+
+    Spark picks a broadcast or a sort-merge plan from the sizes; the seen
+    side is read with only its key columns.
+    """
+    return device_days.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+
+
 def dau_daily(device_days: DataFrame) -> DataFrame:
     return device_days.groupBy("log_date").agg(F.count(F.lit(1)).alias("dau"))
 

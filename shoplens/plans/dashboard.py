@@ -109,6 +109,15 @@ def hourly_comparison(spark: SparkSession, data_dir: str, date=REPORT_DATE, id:
     return per_hour.select(label.alias("day"), "hour", "value")
 
 
+def hourly_comparison_maps(spark: SparkSession, data_dir: str, date=REPORT_DATE, id: str = "dau",
+                           offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
+    """The hourly comparison as one row per day with its hours folded into a map (``day``, ``hours``)."""
+    from shoplens.functions.times import hour_map
+
+    rows = hourly_comparison(spark, data_dir, date, id, offset_hours)
+    return rows.groupBy("day").agg(hour_map("hour", "value").alias("hours"))
+
+
 HOURLY_COMPARISON_SQL = f"""
 WITH {POSTS}
 SELECT CASE WHEN log_date = DATE '2026-03-05' THEN 'today' ELSE 'yesterday' END AS day, log_hour AS hour,

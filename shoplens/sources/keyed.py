@@ -36,3 +36,8 @@ def resolve(df: DataFrame, key: list[str], order: list[str], latest: bool = True
     cols = [c for c in df.columns if c not in key]
     pick = F.max_by if latest else F.min_by
     return df.groupBy(*key).agg(pick(F.struct(*cols), F.struct(*order)).alias("_row")).select(*key, "_row.*")
+
+
+def read_day(resolved: DataFrame, day, date_column: str = "dt") -> DataFrame:
+    """One day of a date-partitioned table; the equality on the partition column prunes every other day's folders."""
+    return resolved.where(F.col(date_column) == F.lit(day).cast("date"))

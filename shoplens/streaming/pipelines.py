@@ -24,7 +24,7 @@ from shoplens.operators import alerts as AL
 from shoplens.operators import changes as C
 from shoplens.operators import quality as Q
 from shoplens.operators import sales as S
-from shoplens.operators.activity import DAU_COLUMNS, first_launch
+from shoplens.operators.activity import DAU_COLUMNS, drop_seen, first_launch
 from shoplens.operators.posts import decode_posts, route_posts
 from shoplens.sources.keyed import read_batches, resolve, write_batch
 from shoplens.sources.tables import APP_LOG_SCHEMA
@@ -90,16 +90,51 @@ def start_dau_stream(spark: SparkSession, source: str, table: str, checkpoint: s
 
     Each batch writes its own first startup per device-day; the table keeps
     the earliest across batches on read, so late rows of any age correct
-    their own day and no state has to outlive a watermark.
+    their own day and no state has to outlive a watermark.  Rows read,
+    parsed and usable startups per batch are reported as the observed
+    metrics ``dau_stages`` of each progress report.
     """
+    posts = decode_posts(read_stream(spark, source, "app_log", max_files_per_trigger), keep_body=True)
+    is_startup = ~F.col("malformed") & F.coalesce(F.col("is_startup"), F.lit(False))
+    observed = posts.observe(
+        "dau_stages",
+        F.count(F.lit(1)).alias("read"),
+        F.count_if(~F.col("malformed")).alias("parsed"),
+        F.count_if(is_startup & F.col("mid").isNotNull() & (F.col("mid") != F.lit(""))).alias("startups"),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        posts = decode_posts(batch, keep_body=True).persist()
-        write_batch(first_launch(posts, with_offset=True), table, batch_id, ["log_date"])
-        write_batch(Q.rejected_posts(posts), f"{table}_quarantine", batch_id)
-        posts.unpersist()
+        batch = batch.persist()
+        write_batch(first_launch(batch, with_offset=True), table, batch_id, ["log_date"])
+        write_batch(Q.rejected_posts(batch), f"{table}_quarantine", batch_id)
+        batch.unpersist()
+
+    return _start(observed, handle, checkpoint, trigger, "dau")
+
+
+def start_first_batch_wins_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                                  trigger: str = "10 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Device-days kept the way a job without cross-batch ordering keeps them: first batch wins.
+
+    Each batch takes its earliest startup per device-day and drops the
+    device-days an earlier batch already stored (an anti-join against the
+    table, read per batch); later, earlier-timed startups never replace
+    them.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_launch(decode_posts(batch), with_offset=True)
+        seen = read_batches(spark, table, DAU_TABLE_SCHEMA).where(F.col("batch_id") < F.lit(batch_id))
+        write_batch(drop_seen(firsts, seen), table, batch_id, ["log_date"])
+
+    return _start(read_stream(spark, source, "app_log", max_files_per_trigger), handle, checkpoint, trigger,
+                  "first_batch_wins")
+
 
-    return _start(read_stream(spark, source, "app_log", max_files_per_trigger), handle, checkpoint, trigger, "dau")
+def read_first_batch_wins(spark: SparkSession, table: str) -> DataFrame:
+    """The first-batch-wins device-day table (one row per key by construction)."""
+    rows = read_batches(spark, table, DAU_TABLE_SCHEMA)
+    return resolve(rows, ["log_date", "mid"], ["batch_id"], latest=False).select(*DAU_COLUMNS, F.col("batch_id").alias("first_batch"))
 
 
 def read_dau_table(spark: SparkSession, table: str) -> DataFrame:

@@ -76,3 +76,11 @@ def test_tokens_split_han_characters_and_keep_latin_runs(spark):
 def test_amount_parsing(spark):
     assert float(one(spark, text.to_amount(F.lit("59.9")))) == 59.9
     assert one(spark, text.to_amount(F.lit("abc"))) is None
+
+
+def test_hour_map_folds_rows(spark):
+    from shoplens.functions.times import hour_map
+
+    df = spark.createDataFrame([("a", "05", 1.0), ("a", "07", 2.0), ("b", "05", 3.0)], "day string, hour string, v double")
+    got = {r.day: r.m for r in df.groupBy("day").agg(hour_map("hour", "v").alias("m")).collect()}
+    assert got == {"a": {"05": 1.0, "07": 2.0}, "b": {"05": 3.0}}

@@ -108,3 +108,22 @@ def test_log_router_keeps_every_delivery(spark, work):
     rejected = spark.read.parquet(f"{work}/out/quarantine").where("reason = 'malformed_body'").count()
     assert archived == pq.read_metadata(f"{data_dir(FOLDER)}/app_log.parquet").num_rows
     assert events + startups + rejected == archived
+
+
+def test_first_batch_wins_stream_keeps_each_device_day_once(spark, work):
+    write_files(f"{work}/src", split_feed("app_log", "log_offset", 4))
+    q = PL.start_first_batch_wins_stream(spark, f"{work}/src", f"{work}/t", f"{work}/cp", PL.AVAILABLE_NOW,
+                                         max_files_per_trigger=1)
+    q.awaitTermination()
+    got = PL.read_first_batch_wins(spark, f"{work}/t")
+    exact = dau_table_load(spark, data_dir(FOLDER))
+    assert got.count() == exact.count()
+    assert got.select("log_date", "mid").exceptAll(exact.select("log_date", "mid")).count() == 0
+
+
+def test_dau_stream_reports_stage_counts(spark, work):
+    write_files(f"{work}/src", split_feed("app_log", "log_offset", 2))
+    q = PL.start_dau_stream(spark, f"{work}/src", f"{work}/t", f"{work}/cp", PL.AVAILABLE_NOW, max_files_per_trigger=1)
+    q.awaitTermination()
+    read = sum(p["observedMetrics"]["dau_stages"]["read"] for p in q.recentProgress if p.get("observedMetrics"))
+    assert read == pq.read_metadata(f"{data_dir(FOLDER)}/app_log.parquet").num_rows
