@@ -67,9 +67,17 @@ def sale_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def log_router(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes the live app log and returns the stamped event topic."""
+def app_log_router_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes the live app log into topic, archive and quarantine folders and returns the stamped event topic."""
     root = work_path(spark, "log_router")
     _run(PL.start_log_router(spark, feed_path(data_dir, "app_log"), f"{root}/out", f"{root}/checkpoint",
                              trigger=PL.AVAILABLE_NOW))
     return PL.read_topic(spark, f"{root}/out", "event")
+
+
+def first_batch_wins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device-day table a job keeps when each micro-batch trusts only itself (first batch wins)."""
+    root = work_path(spark, "first_batch_wins_stream")
+    _run(PL.start_first_batch_wins_stream(spark, feed_path(data_dir, "app_log"), f"{root}/table", f"{root}/checkpoint",
+                                          trigger=PL.AVAILABLE_NOW))
+    return PL.read_first_batch_wins(spark, f"{root}/table")
