@@ -94,6 +94,15 @@ def terms_facet(hits: DataFrame, field: str, top: int) -> DataFrame:
     return top_per_group(counts, ["_facet"], [F.desc("hits"), F.asc("value")], top).drop("_facet")
 
 
+def terms_facet_avg(hits: DataFrame, field: str, metric: str) -> DataFrame:
+    """Per value of ``field`` among the hits: the hit count ``n`` and the mean of ``metric``, NULL values skipped."""
+    return (
+        hits.where(F.col(field).isNotNull())
+        .groupBy(F.col(field).cast("string").alias("key"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(metric).alias(f"avg_{metric}"))
+    )
+
+
 def age_shares(age_facet: DataFrame) -> DataFrame:
     """Percent of hits per age band from an age facet; three rows always, shares NULL without hits.
 

@@ -57,9 +57,7 @@ def search_documents(spark: SparkSession, data_dir: str, keyword: str = STAFF_KE
     docs = materialize(union_indexes(spark, data_dir), "staff_documents")
     hits = S.bm25(docs, "hobby", keyword, corpus=[])
     shown = page(hits, hit_order(), from_, size)
-    buckets = hits.where(F.col("gender").isNotNull()).groupBy(F.col("gender").alias("key")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("age").alias("avg_age")
-    )
+    buckets = S.terms_facet_avg(hits, "gender", "age")
     stats = hits.agg(F.count(F.lit(1)).alias("total"), F.max("score").alias("max_score"))
     hit_rows = shown.select(
         F.lit("hit").alias("kind"), "rank", "index_name", "doc_id", "score",
