@@ -130,6 +130,22 @@ def candidate_events(ev: DataFrame, min_claimants: int = ALERT_MIN_CLAIMANTS) ->
     return ev.join(devices, "mid", "left_semi")
 
 
+def candidate_panes(panes: DataFrame, min_claimants: int = ALERT_MIN_CLAIMANTS) -> DataFrame:
+    """Pane rows of devices with at least ``min_claimants`` claiming accounts among these panes.
+
+    Windows built from these panes only can alert on such devices, so the
+    filter is exact for them (see ``candidate_events``).
+    """
+    devices = (
+        panes.where(F.col("coupon"))
+        .groupBy("mid")
+        .agg(F.count_distinct("uid").alias("claimants"))
+        .where(F.col("claimants") >= F.lit(min_claimants))
+        .select("mid")
+    )
+    return panes.join(devices, "mid", "left_semi")
+
+
 def throttle(windows: DataFrame, window_s: int = ALERT_WINDOW_SECONDS, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """At most one alert per device and local minute of the window end: the latest window end wins.
 
@@ -265,6 +281,20 @@ def window_rows(
     return spread.groupBy("ws", "mid", "uid").agg(*window_row_aggregates())
 
 
+def windows_from_panes(
+    panes: DataFrame, window_s: int = ALERT_WINDOW_SECONDS, slide_s: int = ALERT_SLIDE_SECONDS
+) -> DataFrame:
+    """Per (window, device, account) rows merged from finished pane rows (``pane`` = pane start, ms)."""
+    _check(window_s, slide_s)
+    spread = panes.withColumn("ws", F.explode(_window_starts(F.col("pane"), window_s, slide_s)))
+    return spread.groupBy("ws", "mid", "uid").agg(
+        F.bool_or("coupon").alias("coupon"),
+        F.bool_or("click").alias("click"),
+        F.flatten(F.collect_list("acts")).alias("acts"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+    )
+
+
 def window_row_aggregates() -> list[Column]:
     """The per-(window, device, account) aggregates shared by the batch and streaming forms."""
     return [

@@ -233,47 +233,104 @@ ALERT_DOC_SCHEMA = T.StructType(
 )
 
 
+PANE_SCHEMA = T.StructType(
+    [
+        T.StructField("pane", T.LongType()),
+        T.StructField("mid", T.StringType()),
+        T.StructField("uid", T.StringType()),
+        T.StructField("coupon", T.BooleanType()),
+        T.StructField("click", T.BooleanType()),
+        T.StructField(
+            "acts",
+            T.ArrayType(T.StructType([
+                T.StructField("ts", T.LongType()), T.StructField("uid", T.StringType()), T.StructField("evid", T.StringType()),
+            ])),
+        ),
+        T.StructField("items", T.ArrayType(T.StringType())),
+        T.StructField("pane_day", T.LongType()),
+    ]
+)
+PROGRESS_SCHEMA = T.StructType([T.StructField("complete_to", T.LongType())])
+_DAY_MS = 86_400_000
+
+
 def start_alert_stream(spark: SparkSession, source: str, table: str, checkpoint: str, watermark: str = "10 minutes",
                        trigger: str = "10 seconds", window_s: int = ALERT_WINDOW_SECONDS,
                        slide_s: int = ALERT_SLIDE_SECONDS, min_claimants: int = ALERT_MIN_CLAIMANTS,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Raises coupon-abuse alerts with event-time sliding windows.
-
-    Windows are emitted once final (append mode, after the watermark passes
-    their end); each batch turns its finished windows into documents keyed
-    by ``(dt, alert_id)``.  Events later than the watermark are dropped.
+    """Raises coupon-abuse alerts with event-time windows built from 10 s panes.
+
+    Spark keeps state only for tumbling panes of one slide per (device,
+    account): each event is held once, not once per window it belongs to.
+    A pane is emitted when the watermark passes its end and is written to
+    ``<table>_panes``.  Every sliding window whose end is at or before the
+    newest emitted pane end is complete (all its panes are final), so each
+    batch builds exactly the windows that became complete since the last
+    one, from the panes just written plus the recent ones read back, and
+    writes their documents keyed by ``(dt, alert_id)``.  Events later than
+    the watermark are dropped.
     """
+    AL._check(window_s, slide_s)
+    slide_ms, window_ms = slide_s * 1000, window_s * 1000
     ev = AL.alert_events(decode_posts(read_stream(spark, source, "app_log", max_files_per_trigger)))
     ev = ev.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", watermark)
-    windows = ev.groupBy(F.window("event_time", f"{window_s} seconds", f"{slide_s} seconds"), "mid", "uid").agg(
-        *AL.window_row_aggregates()
-    )
-    rows = windows.select(F.unix_millis("window.start").alias("ws"), "mid", "uid", "coupon", "click", "acts", "items")
+    panes = ev.groupBy(F.window("event_time", f"{slide_s} seconds"), "mid", "uid").agg(*AL.window_row_aggregates())
+    panes = panes.select(F.unix_millis("window.start").alias("pane"), "mid", "uid", "coupon", "click", "acts", "items")
+    pane_table, progress_table = f"{table}_panes", f"{table}_progress"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = AL.documents_from_window_rows(batch, window_s, min_claimants)
+        batch = batch.withColumn("pane_day", F.floor(F.col("pane") / F.lit(_DAY_MS)).cast("bigint"))
+        # Sorted by pane time, so the range reads below skip row groups by their statistics.
+        write_batch(batch.select(*PANE_SCHEMA.fieldNames()).sortWithinPartitions("pane"), pane_table, batch_id,
+                    ["pane_day"])
+        done_before = read_batches(spark, progress_table, PROGRESS_SCHEMA).where(F.col("batch_id") < F.lit(batch_id))
+        before = done_before.agg(F.max("complete_to")).first()[0]
+        newest = read_batches(spark, pane_table, PANE_SCHEMA).where(F.col("batch_id") == F.lit(batch_id)).agg(
+            F.max("pane")
+        ).first()[0]
+        known = [v for v in (before, None if newest is None else newest + slide_ms) if v is not None]
+        complete_to = max(known) if known else None
+        if complete_to is not None:
+            write_batch(spark.createDataFrame([(complete_to,)], PROGRESS_SCHEMA), progress_table, batch_id)
+        if newest is None:
+            return
+        # Windows ending in (before, complete_to]; their panes start within the same span less one window.
+        lo_end = before if before is not None else -(2**62)
+        first_ws, last_ws = lo_end - window_ms, complete_to - window_ms
+        recent = read_batches(spark, pane_table, PANE_SCHEMA).where(
+            (F.col("pane_day") >= F.lit(max(first_ws, 0) // _DAY_MS))
+            & (F.col("pane") > F.lit(first_ws))
+            & (F.col("pane") < F.lit(complete_to))
+        )
+        rows = AL.windows_from_panes(AL.candidate_panes(recent, min_claimants), window_s, slide_s).where(
+            (F.col("ws") > F.lit(first_ws)) & (F.col("ws") <= F.lit(last_ws))
+        )
+        docs = AL.documents_from_window_rows(rows, window_s, min_claimants)
         write_batch(docs.select(*ALERT_DOC_SCHEMA.fieldNames()), table, batch_id, ["dt"])
 
-    return _start(rows, handle, checkpoint, trigger, "coupon_alerts")
+    return _start(panes, handle, checkpoint, trigger, "coupon_alerts")
 
 
 def close_open_windows(spark: SparkSession, source: str, table: str, query: StreamingQuery,
                        window_s: int = ALERT_WINDOW_SECONDS, slide_s: int = ALERT_SLIDE_SECONDS,
                        min_claimants: int = ALERT_MIN_CLAIMANTS) -> None:
-    """After a stream has stopped, writes the documents of the windows its watermark had not yet closed.
+    """After a stream has stopped, writes the documents of the windows it had not yet completed.
 
-    Only events of the last window length before the final watermark are
-    read (a pushed-down time filter), so the step stays small.
+    Those are the windows ending after the last completed point; only the
+    events of one window length before that point are read (a pushed-down
+    time filter), so the step stays small.
     """
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
-    mark_ms = int(dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).timestamp() * 1000)
+    progress = read_batches(spark, f"{table}_progress", PROGRESS_SCHEMA).agg(F.max("complete_to")).first()[0]
+    done_ms = progress if progress is not None else -(2**62)
     log = spark.read.schema(APP_LOG_SCHEMA).parquet(source)
-    log = log.where(F.col("received_at") >= F.lit(dt.datetime.fromtimestamp((mark_ms - window_s * 1000) / 1000, dt.timezone.utc)))
-    ev = AL.alert_events(decode_posts(log))
-    rows = AL.window_rows(ev, window_s, slide_s).where(F.col("ws") + F.lit(window_s * 1000) > F.lit(mark_ms))
+    if progress is not None:
+        since = dt.datetime.fromtimestamp((done_ms - window_s * 1000) / 1000, dt.timezone.utc)
+        log = log.where(F.col("received_at") >= F.lit(since))
+    ev = AL.candidate_events(AL.alert_events(decode_posts(log)), min_claimants)
+    rows = AL.window_rows(ev, window_s, slide_s).where(F.col("ws") + F.lit(window_s * 1000) > F.lit(done_ms))
     docs = AL.documents_from_window_rows(rows, window_s, min_claimants)
-    batch_id = int(progress.get("batchId", -1)) + 1
+    last = query.lastProgress or {}
+    batch_id = int(last.get("batchId", -1)) + 1
     write_batch(docs.select(*ALERT_DOC_SCHEMA.fieldNames()), table, batch_id, ["dt"])
 
 

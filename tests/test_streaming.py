@@ -127,3 +127,16 @@ def test_dau_stream_reports_stage_counts(spark, work):
     q.awaitTermination()
     read = sum(p["observedMetrics"]["dau_stages"]["read"] for p in q.recentProgress if p.get("observedMetrics"))
     assert read == pq.read_metadata(f"{data_dir(FOLDER)}/app_log.parquet").num_rows
+
+
+def test_alert_stream_completes_windows_across_batches(spark, work):
+    # Ordered by receipt time nothing is late, so a 10-minute watermark drops nothing and windows
+    # complete batch by batch instead of all at the end.
+    write_files(f"{work}/src", split_feed("app_log", "received_at", 6))
+    q = PL.start_alert_stream(spark, f"{work}/src", f"{work}/t", f"{work}/cp", watermark="10 minutes",
+                              trigger=PL.AVAILABLE_NOW, max_files_per_trigger=1)
+    q.awaitTermination()
+    written_during = PL.read_alert_documents(spark, f"{work}/t").count()
+    PL.close_open_windows(spark, f"{work}/src", f"{work}/t", q)
+    assert written_during > 0
+    same(PL.read_alert_documents(spark, f"{work}/t"), alerts.coupon_alert_index(spark, data_dir(FOLDER)))
