@@ -28,14 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Makes ``DataFrame.checkpoint()`` write under the session's checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
-    return root
-
-
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
