@@ -14,6 +14,11 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.alert_events(decode_posts(read_app_log(spark, data_dir)))
 
 
+def _candidates(spark: SparkSession, data_dir: str, min_claimants: int) -> DataFrame:
+    """Events of devices that can alert at all, written once: the rule and the documents both read them."""
+    return materialize(AL.candidate_events(_events(spark, data_dir), min_claimants), "alert_candidates")
+
+
 def coupon_claimants(spark: SparkSession, data_dir: str, window_s: int = ALERT_WINDOW_SECONDS,
                      slide_s: int = ALERT_SLIDE_SECONDS) -> DataFrame:
     """Per sliding window and device, the accounts that claimed a coupon there."""
@@ -34,19 +39,19 @@ FROM w GROUP BY ws, mid, uid HAVING bool_or(evid = 'coupon')
 def coupon_alerts(spark: SparkSession, data_dir: str, window_s: int = ALERT_WINDOW_SECONDS,
                   slide_s: int = ALERT_SLIDE_SECONDS, min_claimants: int = ALERT_MIN_CLAIMANTS) -> DataFrame:
     """Every window and device where enough accounts claimed coupons and no claimant clicked an item."""
-    return AL.coupon_alerts(_events(spark, data_dir), window_s, slide_s, min_claimants)
+    return AL.coupon_alerts(_candidates(spark, data_dir, min_claimants), window_s, slide_s, min_claimants)
 
 
 def coupon_alerts_strict(spark: SparkSession, data_dir: str, window_s: int = ALERT_WINDOW_SECONDS,
                          slide_s: int = ALERT_SLIDE_SECONDS, min_claimants: int = ALERT_MIN_CLAIMANTS) -> DataFrame:
     """Alerts under the strict rule: every account on the device claimed and nobody clicked."""
-    return AL.coupon_alerts(_events(spark, data_dir), window_s, slide_s, min_claimants, strict=True)
+    return AL.coupon_alerts(_candidates(spark, data_dir, min_claimants), window_s, slide_s, min_claimants, strict=True)
 
 
 def coupon_alert_index(spark: SparkSession, data_dir: str, window_s: int = ALERT_WINDOW_SECONDS,
                        slide_s: int = ALERT_SLIDE_SECONDS, min_claimants: int = ALERT_MIN_CLAIMANTS) -> DataFrame:
     """Alert documents throttled to one per device and minute, keyed by ``alert_id``."""
-    return AL.alert_documents(_events(spark, data_dir), window_s, slide_s, min_claimants)
+    return AL.alert_documents(_candidates(spark, data_dir, min_claimants), window_s, slide_s, min_claimants)
 
 
 def _alert_index(spark: SparkSession, data_dir: str) -> DataFrame:
