@@ -1,6 +1,6 @@
 """Keyword search over one day's sale details: matches, ranking, pages and facets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.defaults import REPORT_DATE, SALES_KEYWORD
@@ -10,11 +10,13 @@ from shoplens.plans.orders import sale_details
 from shoplens.plans.sql import IMAGES, SALE_DETAILS, TOKEN_RE2
 from shoplens.sources.checkpoints import materialize
 
+AGE_FACET_SIZE = 100
+GENDER_FACET_SIZE = 10
+
+
 def hit_order():
     """Score descending, ties by document id."""
     return [F.desc("score"), F.asc("order_detail_id")]
-AGE_FACET_SIZE = 100
-GENDER_FACET_SIZE = 10
 
 
 def _corpus(spark: SparkSession, data_dir: str, date) -> DataFrame:
@@ -91,21 +93,21 @@ def hit_stats(spark: SparkSession, data_dir: str, date=REPORT_DATE, keyword: str
     return S.hit_stats(scored_hits(spark, data_dir, date, keyword))
 
 
-def search_summary(hits: DataFrame, date) -> DataFrame:
-    """One row for the searched day: total hits and the age and gender shares, side by side.
+def search_summary(hits: DataFrame) -> dict[str, Column]:
+    """The searched day's total hits and its age and gender shares, as scalar subqueries.
 
-    The shares come from single-row aggregates of the facets; each is
-    tagged with the day so the pieces meet in keyed one-row joins.
+    Each value comes from a one-row aggregate of the hits or of a facet, so
+    attaching it to the page rows needs no join: Spark runs the aggregates
+    once as subqueries (merging those over the same plan) and reads their
+    results as constants.
     """
-    day = F.lit(date).cast("date").alias("dt")
     ages = S.age_shares(S.terms_facet(hits, "user_age", AGE_FACET_SIZE))
     genders = S.gender_shares(S.terms_facet(hits, "user_gender", GENDER_FACET_SIZE))
-    age_row = ages.agg(*[F.max(F.when(F.col("ord") == i, F.col("share"))).alias(n)
-                         for i, n in [(1, "age_under_20"), (2, "age_20_29"), (3, "age_30_up")]]).select(day, "*")
-    gender_row = genders.agg(*[F.max(F.when(F.col("ord") == i, F.col("share"))).alias(n)
-                               for i, n in [(1, "male"), (2, "female")]]).select(day, "*")
-    total = hits.groupBy("dt").agg(F.count(F.lit(1)).alias("total"))
-    return total.join(F.broadcast(age_row), "dt").join(F.broadcast(gender_row), "dt")
+    values = {"total": hits.agg(F.count(F.lit(1)).alias("v")).scalar()}
+    for shares, names in [(ages, ["age_under_20", "age_20_29", "age_30_up"]), (genders, ["male", "female"])]:
+        for i, name in enumerate(names, start=1):
+            values[name] = shares.agg(F.max(F.when(F.col("ord") == i, F.col("share"))).alias("v")).scalar()
+    return values
 
 
 def search_sales(spark: SparkSession, data_dir: str, date=REPORT_DATE, keyword: str = SALES_KEYWORD,
@@ -113,8 +115,8 @@ def search_sales(spark: SparkSession, data_dir: str, date=REPORT_DATE, keyword:
     """One page of a keyword search with the total and the age and gender shares on every row."""
     hits = scored_hits(spark, data_dir, date, keyword)
     rows = page(hits, hit_order(), (startpage - 1) * size, size)
-    summary = search_summary(hits, date)
-    return rows.join(F.broadcast(summary), "dt").select(
-        "rank", "order_detail_id", "score", "sku_name", "user_id", "user_age", "user_gender", "total",
-        "age_under_20", "age_20_29", "age_30_up", "male", "female",
+    summary = search_summary(hits)
+    return rows.select(
+        "rank", "order_detail_id", "score", "sku_name", "user_id", "user_age", "user_gender",
+        *[value.alias(name) for name, value in summary.items()],
     )

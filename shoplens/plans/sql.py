@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference statements (DuckDB dialect).
+"""Shared SQL fragments for the independent DuckDB statements that check the reports.
 
 ``POSTS`` decodes ``app_log`` the way the Spark jobs do: epoch
 milliseconds truncated from microseconds, local date and two-digit hour at

@@ -69,6 +69,7 @@ def search_documents(spark: SparkSession, data_dir: str, keyword: str = STAFF_KE
         F.lit(None).cast("string").alias("index_name"), F.lit(None).cast("string").alias("doc_id"),
         F.lit(None).cast("double").alias("score"), "key", "n", "avg_age",
     )
-    # ``stats`` is one row: attach it by a keyed broadcast join on a constant tag.
-    tagged = stats.withColumn("_one", F.lit(1))
-    return hit_rows.unionByName(bucket_rows).withColumn("_one", F.lit(1)).join(F.broadcast(tagged), "_one").drop("_one")
+    # ``stats`` is one row: its values ride along as scalar subqueries, with no join.
+    return hit_rows.unionByName(bucket_rows).select(
+        "*", stats.select("total").scalar().alias("total"), stats.select("max_score").scalar().alias("max_score")
+    )
