@@ -27,7 +27,7 @@ from shoplens.operators import sales as S
 from shoplens.operators.activity import DAU_COLUMNS, drop_seen, first_launch
 from shoplens.operators.posts import decode_posts, route_posts
 from shoplens.sources.keyed import read_batches, resolve, write_batch
-from shoplens.sources.tables import APP_LOG_SCHEMA
+from shoplens.sources.tables import APP_LOG_SCHEMA, spread
 from shoplens.streaming.sources import read_stream
 
 AVAILABLE_NOW = "available_now"
@@ -322,7 +322,7 @@ def close_open_windows(spark: SparkSession, source: str, table: str, query: Stre
     """
     progress = read_batches(spark, f"{table}_progress", PROGRESS_SCHEMA).agg(F.max("complete_to")).first()[0]
     done_ms = progress if progress is not None else -(2**62)
-    log = spark.read.schema(APP_LOG_SCHEMA).parquet(source)
+    log = spread(spark.read.schema(APP_LOG_SCHEMA).parquet(source))
     if progress is not None:
         since = dt.datetime.fromtimestamp((done_ms - window_s * 1000) / 1000, dt.timezone.utc)
         log = log.where(F.col("received_at") >= F.lit(since))

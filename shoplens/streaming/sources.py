@@ -13,11 +13,20 @@ def stream_source_path(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reads feed ``name`` (``app_log``, ``binlog`` or ``doc_mutations``) as a stream with its fixed schema."""
+    """Reads feed ``name`` (``app_log``, ``binlog`` or ``doc_mutations``) as a stream with its fixed schema.
+
+    A feed folder delivers many files per trigger, each scanned by its own
+    task.  A feed given as one file (a catch-up over a stored table) would
+    scan, and decode, in a single task, so its rows are dealt round-robin to
+    the session's cores first.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(path))
+    df = reader.parquet(stream_source_path(path))
+    if path.endswith(".parquet"):
+        df = df.repartition(spark.sparkContext.defaultParallelism)
+    return df
 
 
 def feed_path(data_dir: str, name: str) -> str:

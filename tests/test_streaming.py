@@ -8,6 +8,7 @@ import pytest
 
 from shoplens.plans import alerts, orders
 from shoplens.plans.activity import dau_table_load
+from shoplens.streaming import jobs
 from shoplens.streaming import pipelines as PL
 from tests.conftest import data_dir
 
@@ -140,3 +141,10 @@ def test_alert_stream_completes_windows_across_batches(spark, work):
     PL.close_open_windows(spark, f"{work}/src", f"{work}/t", q)
     assert written_during > 0
     same(PL.read_alert_documents(spark, f"{work}/t"), alerts.coupon_alert_index(spark, data_dir(FOLDER)))
+
+
+def test_one_file_feed_catch_up_equals_batch(spark):
+    """A feed given as one file is spread over the cores; the catch-up still equals the batch tables."""
+    folder = data_dir(FOLDER)
+    same(jobs.dau_stream(spark, folder), dau_table_load(spark, folder))
+    same(jobs.coupon_alert_stream(spark, folder), alerts.coupon_alert_index(spark, folder))
