@@ -15,8 +15,15 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, data_dir: str, min_claimants: int) -> DataFrame:
-    """Events of devices that can alert at all, written once: the rule and the documents both read them."""
-    return materialize(AL.candidate_events(_events(spark, data_dir), min_claimants), "alert_candidates")
+    """Events of devices that can alert at all, written once: the rule and the documents both read them.
+
+    The device filter reads the events twice (to list the devices, then to
+    keep their events).  The app log is decoded only once for it: its usable
+    events are first written as a narrow table of device, account, action,
+    item and time, far smaller than the JSON bodies, and both reads scan that.
+    """
+    events = materialize(_events(spark, data_dir), "alert_events")
+    return materialize(AL.candidate_events(events, min_claimants), "alert_candidates")
 
 
 def coupon_claimants(spark: SparkSession, data_dir: str, window_s: int = ALERT_WINDOW_SECONDS,
