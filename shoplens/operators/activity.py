@@ -6,7 +6,7 @@ log offset.  Everything else in this module aggregates device-days or
 posts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.posts import STARTUP_FIELDS, non_empty, startups
@@ -69,20 +69,22 @@ def dau_hourly(device_days: DataFrame) -> DataFrame:
     return device_days.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("devices"))
 
 
-def first_dates(device_days: DataFrame) -> DataFrame:
-    """Per device, the first local date it was active (``first_date``)."""
-    return device_days.groupBy("mid").agg(F.min("log_date").alias("first_date"))
+def with_first_date(device_days: DataFrame) -> DataFrame:
+    """``(log_date, mid, first_date)``: each device-day with its device's first active date.
+
+    A window over the device, not a join back to a per-device aggregate, so
+    the device-days are read once and the plan stays one line from the scan.
+    A device has at most one row per active day, so even the busiest
+    device's window partition is as small as the number of days.
+    """
+    return device_days.select("log_date", "mid").withColumn("first_date", F.min("log_date").over(Window.partitionBy("mid")))
 
 
 def new_devices_daily(device_days: DataFrame) -> DataFrame:
     """Per date with device-days: devices first seen that day and the day's dau."""
-    new = first_dates(device_days).groupBy(F.col("first_date").alias("log_date")).agg(
-        F.count(F.lit(1)).alias("new_devices")
-    )
-    return (
-        dau_daily(device_days)
-        .join(new, "log_date", "left")
-        .select("log_date", F.coalesce("new_devices", F.lit(0)).cast("bigint").alias("new_devices"), "dau")
+    return with_first_date(device_days).groupBy("log_date").agg(
+        F.count_if(F.col("log_date") == F.col("first_date")).alias("new_devices"),
+        F.count(F.lit(1)).alias("dau"),
     )
 
 
@@ -103,36 +105,57 @@ def dau_by_segment(device_days: DataFrame) -> DataFrame:
 
 
 def next_day_retention(device_days: DataFrame) -> DataFrame:
-    """Of the devices new on a day, how many had a device-day the next day."""
-    firsts = first_dates(device_days)
-    next_day = device_days.select("mid", F.date_sub("log_date", 1).alias("first_date")).withColumn(
-        "back", F.lit(True)
-    )
-    flagged = firsts.join(next_day, ["mid", "first_date"], "left")
+    """Of the devices new on a day, how many had a device-day the next day.
+
+    Device-days are unique per (date, device), so per first date the rows
+    on that date count the new devices and the rows one day later count
+    those that came back.
+    """
+    day = F.col("log_date")
     return (
-        flagged.groupBy(F.col("first_date").alias("log_date"))
-        .agg(F.count(F.lit(1)).alias("new_devices"), F.count("back").alias("retained"))
+        with_first_date(device_days)
+        .groupBy(F.col("first_date").alias("log_date"))
+        .agg(
+            F.count_if(day == F.col("first_date")).alias("new_devices"),
+            F.count_if(day == F.date_add(F.col("first_date"), 1)).alias("retained"),
+        )
         .withColumn("rate", F.col("retained") / F.col("new_devices"))
     )
 
 
 def active_accounts_daily(posts: DataFrame) -> DataFrame:
-    """Per date with posts: distinct accounts, distinct devices and devices shared by 2+ accounts."""
-    valid = posts.where(~F.col("malformed"))
-    totals = valid.groupBy("log_date").agg(
-        F.count_distinct(F.when(non_empty(F.col("uid")), F.col("uid"))).alias("accounts"),
-        F.count_distinct(F.when(non_empty(F.col("mid")), F.col("mid"))).alias("devices"),
+    """Per date with posts: distinct accounts, distinct devices and devices shared by 2+ accounts.
+
+    One line of aggregates, so the log is decoded once: posts collapse to
+    distinct (date, device, account) triples with empty ids as NULL; each
+    triple then stands once for its device (with its account) and once for
+    its account; grouping by (date, kind, id) counts each device's accounts,
+    and a last per-date aggregate counts ids and shared devices.  A device
+    used by a third of all accounts is one group, reduced map-side.
+    """
+    triples = (
+        posts.where(~F.col("malformed"))
+        .select(
+            "log_date",
+            F.when(non_empty(F.col("mid")), F.col("mid")).alias("mid"),
+            F.when(non_empty(F.col("uid")), F.col("uid")).alias("uid"),
+        )
+        .distinct()
     )
-    shared = (
-        valid.where(non_empty(F.col("uid")) & non_empty(F.col("mid")))
-        .groupBy("log_date", "mid")
-        .agg(F.count_distinct("uid").alias("n"))
-        .where(F.col("n") >= 2)
-        .groupBy("log_date")
-        .agg(F.count(F.lit(1)).alias("shared_devices"))
+    as_device = F.struct(F.lit("device").alias("kind"), F.col("mid").alias("id"), F.col("uid").alias("account"))
+    as_account = F.struct(F.lit("account").alias("kind"), F.col("uid").alias("id"), F.lit(None).cast("string").alias("account"))
+    ids = (
+        triples.select("log_date", F.inline(F.array(as_device, as_account)))
+        .groupBy("log_date", "kind", "id")
+        .agg(F.count("account").alias("accounts"))
     )
-    return totals.join(shared, "log_date", "left").select(
-        "log_date", "accounts", "devices", F.coalesce("shared_devices", F.lit(0)).cast("bigint").alias("shared_devices")
+    # NULL-id groups are kept so that a date whose posts carry no ids still gets its row.
+    known = F.col("id").isNotNull()
+    device = known & (F.col("kind") == F.lit("device"))
+    return ids.groupBy("log_date").agg(
+        F.count_if(known & (F.col("kind") == F.lit("account"))).alias("accounts"),
+        F.count_if(device).alias("devices"),
+        F.count_if(device & (F.col("accounts") >= 2)).alias("shared_devices"),
     )
 
 

@@ -77,3 +77,24 @@ def test_daily_documents_keep_the_latest_per_day_and_id(spark):
     rows = resolve(read_batches(spark, f"{work}/t", first.schema), ["dt", "doc_id"], ["batch_id"])
     assert sorted((r.dt, r.v) for r in rows.collect()) == [(dt.date(2026, 3, 1), 2), (dt.date(2026, 3, 2), 1)]
     assert [r.v for r in read_day(rows, dt.date(2026, 3, 2)).collect()] == [1]
+
+
+def test_active_accounts_keeps_days_without_ids_and_counts_shared_devices(spark):
+    """Made-up posts: a day whose only post has no ids, and a device shared by three accounts."""
+    rows = [
+        (1, dt.datetime(2026, 3, 1, 2, 0), '{"type":"event","mid":"","evid":"coupon"}'),
+        (2, dt.datetime(2026, 3, 2, 2, 0), '{"type":"event","mid":"d1","uid":"a"}'),
+        (3, dt.datetime(2026, 3, 2, 2, 1), '{"type":"event","mid":"d1","uid":"b"}'),
+        (4, dt.datetime(2026, 3, 2, 2, 2), '{"type":"event","mid":"d1","uid":"c"}'),
+        (5, dt.datetime(2026, 3, 2, 2, 3), '{"type":"event","mid":"d1","uid":"a"}'),
+        (6, dt.datetime(2026, 3, 2, 2, 4), '{"type":"startup","mid":"d2","uid":"a"}'),
+        (7, dt.datetime(2026, 3, 2, 2, 5), '{"type":"event","mid":"d3"}'),
+        (8, dt.datetime(2026, 3, 2, 2, 6), '{"type":"event","uid":"z"}'),
+        (9, dt.datetime(2026, 3, 2, 2, 7), "not json"),
+    ]
+    log = spark.createDataFrame(
+        [(o, t, "h", b) for o, t, b in rows], "log_offset long, received_at timestamp, logger_host string, body string"
+    )
+    got = {r.log_date: (r.accounts, r.devices, r.shared_devices)
+           for r in activity.active_accounts_daily(posts.decode_posts(log)).collect()}
+    assert got == {dt.date(2026, 3, 1): (0, 0, 0), dt.date(2026, 3, 2): (4, 3, 1)}
