@@ -8,7 +8,7 @@ runs neither grow the plan nor replay from the start after a lost executor.
 The folder is the one the cluster names in ``spark.checkpoint.dir``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoplens.operators.posts import non_empty
@@ -44,14 +44,15 @@ def connected_accounts(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
         # Pointer jump: adopt the label of the account named by the label.
         jump = stepped.select(F.col("uid").alias("label"), F.col("label").alias("jumped"))
-        new_labels = _materialize(
-            stepped.join(jump, "label", "left").select(
-                "uid", "old", F.least("label", F.coalesce("jumped", "label")).alias("label")
-            ),
-            f"{root}/labels_{n}",
+        new_labels = stepped.join(jump, "label", "left").select(
+            "uid", "old", F.least("label", F.coalesce("jumped", "label")).alias("label")
         )
-        labels = new_labels.select("uid", "label")
-        if new_labels.where(F.col("label") != F.col("old")).limit(1).count() == 0:
+        # The write itself counts changed labels; only zero against non-zero
+        # matters, which a retried task cannot turn around.
+        changes = Observation(f"ring_round_{n}")
+        new_labels = new_labels.observe(changes, F.count_if(F.col("label") != F.col("old")).alias("changed"))
+        labels = _materialize(new_labels, f"{root}/labels_{n}").select("uid", "label")
+        if changes.get["changed"] == 0:
             return labels.select("uid", F.col("label").alias("ring_id"))
     raise RuntimeError("account rings did not converge; raise max_rounds")
 
