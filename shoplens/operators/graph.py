@@ -31,9 +31,12 @@ def connected_accounts(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     checkpoint folder and read back, so a round is computed exactly once,
     the plan never grows, and a lost executor only repeats its own round.
     """
-    spark = edges.sparkSession
-    root = work_path(spark, "account_rings")
-    edges = _materialize(edges, f"{root}/edges")
+    root = work_path(edges.sparkSession, "account_rings")
+    return _propagate(_materialize(edges, f"{root}/edges"), root, max_rounds)
+
+
+def _propagate(edges: DataFrame, root: str, max_rounds: int) -> DataFrame:
+    """Label propagation over written ``edges``, each round written under ``root``."""
     labels = _materialize(edges.select("uid").distinct().withColumn("label", F.col("uid")), f"{root}/labels_0")
     for n in range(1, max_rounds + 1):
         # Smallest label among the accounts of each device, then back to the accounts.
@@ -64,8 +67,10 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 
 def shared_device_rings(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Per account: its ring, the ring's size in accounts and the distinct devices its accounts used."""
-    edges = account_device_edges(posts)
-    rings = connected_accounts(edges, max_rounds)
+    # The edges are written once: the rounds and the device counts below both read that copy.
+    root = work_path(posts.sparkSession, "account_rings")
+    edges = _materialize(account_device_edges(posts), f"{root}/edges")
+    rings = _propagate(edges, root, max_rounds)
     sizes = rings.groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_size"))
     devices = edges.join(rings, "uid").groupBy("ring_id").agg(F.count_distinct("mid").alias("devices"))
     return rings.join(sizes, "ring_id").join(devices, "ring_id").select("uid", "ring_id", "ring_size", "devices")
