@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.sources.tables import SCHEMAS, table_path
+from shoplens.sources.tables import APP_LOG, SCHEMAS, table_path
+
+# Feeds whose rows hold JSON text that every job parses.
+JSON_FEEDS = {APP_LOG}
 
 
 def stream_source_path(path: str) -> str:
@@ -16,15 +19,16 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     """Reads feed ``name`` (``app_log``, ``binlog`` or ``doc_mutations``) as a stream with its fixed schema.
 
     A feed folder delivers many files per trigger, each scanned by its own
-    task.  A feed given as one file (a catch-up over a stored table) would
-    scan, and decode, in a single task, so its rows are dealt round-robin to
-    the session's cores first.
+    task.  A feed given as one file (a catch-up over a stored table) scans
+    in a single task; when its rows carry JSON text to parse (the app log),
+    they are dealt round-robin to the session's cores first.  The change
+    log's images are typed columns, cheaper to read than to reshuffle.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(stream_source_path(path))
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and name in JSON_FEEDS:
         df = df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
