@@ -148,3 +148,21 @@ def test_one_file_feed_catch_up_equals_batch(spark):
     folder = data_dir(FOLDER)
     same(jobs.dau_stream(spark, folder), dau_table_load(spark, folder))
     same(jobs.coupon_alert_stream(spark, folder), alerts.coupon_alert_index(spark, folder))
+
+
+@pytest.mark.parametrize(
+    "stream, batch",
+    [
+        (jobs.dau_stream, dau_table_load),
+        (jobs.orders_stream, orders.orders_table_load),
+        (jobs.user_dimension_stream, orders.user_dimension_load),
+        (jobs.sale_detail_stream, orders.sale_detail_index),
+        (jobs.coupon_alert_stream, alerts.coupon_alert_index),
+    ],
+    ids=["dau", "orders", "users", "sale_details", "alerts"],
+)
+def test_catch_up_equals_batch_on_odd_rows(spark, stream, batch):
+    """Nulls, repeated deliveries and repeated keys give the stream the same table as the batch report."""
+    folder = data_dir("odd")
+    got = stream(spark, folder)
+    same(got, batch(spark, folder).select(*got.columns))
