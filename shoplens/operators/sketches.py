@@ -8,7 +8,8 @@ of hours or days is a merge, never a rescan.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.posts import non_empty, startups, valid_posts
+from shoplens.operators.posts import events, non_empty, startups, valid_posts
+from shoplens.operators.ranking import top_per_group
 
 # HLL sketch size: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
@@ -47,13 +48,11 @@ def approx_dau_daily(posts: DataFrame) -> DataFrame:
 def approx_top_items(posts: DataFrame, top: int = 20) -> DataFrame:
     """Most-claimed items per day from coupon events.
 
-    The catalogue is fixed, so per-(day, item) counts are a small partial
-    aggregate and exact counts cost no more than a frequency sketch; the
-    estimates are therefore exact, well inside the allowed error.
+    Per-(day, item) counts combine map-side, so a task ships one row per
+    (day, item) it saw, however hot the item; exact counts then cost no
+    more than a frequency sketch, and the estimates are exact, inside any
+    error bound.
     """
-    from shoplens.operators.posts import events
-    from shoplens.operators.ranking import top_per_group
-
     claims = (
         events(posts)
         .where((F.col("evid") == F.lit("coupon")) & F.col("itemid").isNotNull())
