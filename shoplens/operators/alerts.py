@@ -101,7 +101,29 @@ def alerting_windows(
     strict: bool = False,
 ) -> DataFrame:
     """``(ws, mid)`` of every window and device that meets the rule (unthrottled)."""
-    per_device = window_activity(candidate_events(ev, min_claimants), window_s, slide_s).groupBy("ws", "mid").agg(
+    panes = pane_flags(candidate_events(ev, min_claimants), slide_s)
+    return alerting_windows_from_panes(panes, window_s, slide_s, min_claimants, strict)
+
+
+def alerting_windows_from_panes(
+    panes: DataFrame,
+    window_s: int = ALERT_WINDOW_SECONDS,
+    slide_s: int = ALERT_SLIDE_SECONDS,
+    min_claimants: int = ALERT_MIN_CLAIMANTS,
+    strict: bool = False,
+) -> DataFrame:
+    """``(ws, mid)`` meeting the rule, from pane rows carrying ``coupon`` and ``click`` flags.
+
+    Only the two flags travel into the windows; the arrays a document
+    carries are assembled later, for the windows that alert.
+    """
+    _check(window_s, slide_s)
+    per_account = (
+        panes.select("mid", "uid", "coupon", "click", F.explode(_window_starts(F.col("pane"), window_s, slide_s)).alias("ws"))
+        .groupBy("ws", "mid", "uid")
+        .agg(F.bool_or("coupon").alias("coupon"), F.bool_or("click").alias("click"))
+    )
+    per_device = per_account.groupBy("ws", "mid").agg(
         F.count_if("coupon").alias("claimants"),
         F.bool_or(F.col("coupon") & F.col("click")).alias("claimant_clicked"),
         F.bool_and("coupon").alias("all_claimed"),
@@ -159,12 +181,28 @@ def throttle(windows: DataFrame, window_s: int = ALERT_WINDOW_SECONDS, offset_ho
     )
 
 
+def pane_contents(ev: DataFrame, slide_s: int = ALERT_SLIDE_SECONDS) -> DataFrame:
+    """Per (device, account, pane): the flags, the actions ``(ts, uid, evid)`` and the coupon items."""
+    return with_pane(ev, slide_s).groupBy("mid", "uid", "pane").agg(*window_row_aggregates())
+
+
 def alert_details(
     ev: DataFrame,
     windows: DataFrame,
     window_s: int = ALERT_WINDOW_SECONDS,
     slide_s: int = ALERT_SLIDE_SECONDS,
     min_claimants: int = ALERT_MIN_CLAIMANTS,
+) -> DataFrame:
+    """The arrays of each alerting window, from events (see ``details_from_panes``)."""
+    panes = pane_contents(candidate_events(ev, min_claimants), slide_s)
+    return details_from_panes(panes, windows, window_s, slide_s)
+
+
+def details_from_panes(
+    panes: DataFrame,
+    windows: DataFrame,
+    window_s: int = ALERT_WINDOW_SECONDS,
+    slide_s: int = ALERT_SLIDE_SECONDS,
 ) -> DataFrame:
     """The arrays of each alerting window: sorted claimants, their coupon items, their actions.
 
@@ -177,15 +215,10 @@ def alert_details(
     _check(window_s, slide_s)
     slide_ms = slide_s * 1000
     keys = windows.columns
-    panes = with_pane(candidate_events(ev, min_claimants), slide_s).groupBy("mid", "uid", "pane").agg(
-        F.bool_or(F.col("evid") == F.lit(COUPON)).alias("coupon"),
-        F.collect_list(F.struct("ts", "uid", "evid")).alias("acts"),
-        F.collect_set(F.when(F.col("evid") == F.lit(COUPON), F.col("itemid"))).alias("items"),
-    )
     n_panes = window_s // slide_s
     last = F.col("ws") + F.lit((n_panes - 1) * slide_ms)
     spread = windows.select(*keys, F.explode(F.sequence(F.col("ws"), last, F.lit(slide_ms))).alias("pane"))
-    in_window = spread.join(panes, ["mid", "pane"])
+    in_window = spread.join(panes.select("mid", "pane", "uid", "coupon", "acts", "items"), ["mid", "pane"])
     claim = in_window.groupBy(*keys, "uid").agg(
         F.bool_or("coupon").alias("coupon"),
         F.flatten(F.collect_list("acts")).alias("acts"),
@@ -221,8 +254,13 @@ def alert_documents(
     """Throttled alert documents keyed by ``alert_id``: one per device and minute of the window end."""
     kept = throttle(alerting_windows(ev, window_s, slide_s, min_claimants), window_s, offset_hours)
     details = alert_details(ev, kept, window_s, slide_s, min_claimants)
+    return details.select(*document_columns(window_s, offset_hours))
+
+
+def document_columns(window_s: int = ALERT_WINDOW_SECONDS, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> list[Column]:
+    """Alert document fields from a details row: ``dt`` and ``ts`` come from the window end."""
     end = F.col("ws") + F.lit(window_s * 1000)
-    return details.select(
+    return [
         "alert_id",
         local_date(F.timestamp_millis(end), offset_hours).alias("dt"),
         "mid",
@@ -230,7 +268,31 @@ def alert_documents(
         "item_ids",
         "events",
         end.alias("ts"),
-    )
+    ]
+
+
+def throttled_documents(
+    panes: DataFrame,
+    window_s: int = ALERT_WINDOW_SECONDS,
+    slide_s: int = ALERT_SLIDE_SECONDS,
+    min_claimants: int = ALERT_MIN_CLAIMANTS,
+    offset_hours: int = LOCAL_UTC_OFFSET_HOURS,
+    windows_from=None,
+) -> DataFrame:
+    """Alert documents (with ``ws``) from pane contents, throttled among the windows given here.
+
+    The rule runs on pane flags; only the latest window of each device and
+    minute gets its arrays built.  ``windows_from`` (a function of the
+    alerting ``(ws, mid)`` frame) keeps the windows a caller may emit, such
+    as the ones a micro-batch completed.  Readers that combine several
+    calls keep the latest ``ws`` per ``alert_id``.
+    """
+    windows = alerting_windows_from_panes(panes, window_s, slide_s, min_claimants)
+    if windows_from is not None:
+        windows = windows_from(windows)
+    kept = throttle(windows, window_s, offset_hours)
+    details = details_from_panes(panes, kept, window_s, slide_s)
+    return details.select(*document_columns(window_s, offset_hours), "ws")
 
 
 def top_alert_items(docs: DataFrame, top: int = 10) -> DataFrame:
@@ -265,72 +327,11 @@ def alert_daily_summary(docs: DataFrame) -> DataFrame:
     )
 
 
-def window_rows(
-    ev: DataFrame, window_s: int = ALERT_WINDOW_SECONDS, slide_s: int = ALERT_SLIDE_SECONDS
-) -> DataFrame:
-    """Per (window, device, account): flags, actions and coupon items, as a streaming window aggregate emits them.
-
-    Batch form used to close the windows a stream left open at its end; it
-    spreads each event over its windows, so use it on a bounded tail only.
-    """
-    _check(window_s, slide_s)
-    window_ms, slide_ms = window_s * 1000, slide_s * 1000
-    first = floor_div(F.col("ts"), slide_ms) * F.lit(slide_ms)
-    spread = ev.withColumn("ws", F.explode(F.sequence(first - F.lit(window_ms - slide_ms), first, F.lit(slide_ms))))
-    return spread.groupBy("ws", "mid", "uid").agg(*window_row_aggregates())
-
-
-def windows_from_panes(
-    panes: DataFrame, window_s: int = ALERT_WINDOW_SECONDS, slide_s: int = ALERT_SLIDE_SECONDS
-) -> DataFrame:
-    """Per (window, device, account) rows merged from finished pane rows (``pane`` = pane start, ms)."""
-    _check(window_s, slide_s)
-    spread = panes.withColumn("ws", F.explode(_window_starts(F.col("pane"), window_s, slide_s)))
-    return spread.groupBy("ws", "mid", "uid").agg(
-        F.bool_or("coupon").alias("coupon"),
-        F.bool_or("click").alias("click"),
-        F.flatten(F.collect_list("acts")).alias("acts"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-    )
-
-
 def window_row_aggregates() -> list[Column]:
-    """The per-(window, device, account) aggregates shared by the batch and streaming forms."""
+    """The per-(pane, device, account) aggregates shared by the batch and streaming forms."""
     return [
         F.bool_or(F.col("evid") == F.lit(COUPON)).alias("coupon"),
         F.bool_or(F.col("evid") == F.lit(CLICK_ITEM)).alias("click"),
         F.collect_list(F.struct("ts", "uid", "evid")).alias("acts"),
         F.collect_set(F.when(F.col("evid") == F.lit(COUPON), F.col("itemid"))).alias("items"),
     ]
-
-
-def documents_from_window_rows(
-    rows: DataFrame,
-    window_s: int = ALERT_WINDOW_SECONDS,
-    min_claimants: int = ALERT_MIN_CLAIMANTS,
-    offset_hours: int = LOCAL_UTC_OFFSET_HOURS,
-) -> DataFrame:
-    """Alert documents (with their window start ``ws``) from finished per-(window, device, account) rows.
-
-    Not yet throttled across batches: several windows of one device and
-    minute may appear; readers keep the latest ``ws`` per ``alert_id``.
-    """
-    claim = F.when(F.col("coupon"), F.struct("uid", "acts", "items"))
-    per_device = rows.groupBy("ws", "mid").agg(
-        F.count_if("coupon").alias("claimants"),
-        F.bool_or(F.col("coupon") & F.col("click")).alias("claimant_clicked"),
-        F.collect_list(claim).alias("claims"),
-    )
-    alerting = per_device.where((F.col("claimants") >= F.lit(min_claimants)) & ~F.col("claimant_clicked"))
-    end_ms = F.col("ws") + F.lit(window_s * 1000)
-    end = F.timestamp_millis(end_ms)
-    return alerting.select(
-        F.concat(F.col("mid"), F.lit("_"), local_minute_label(end, offset_hours)).alias("alert_id"),
-        local_date(end, offset_hours).alias("dt"),
-        "mid",
-        F.array_sort(F.transform("claims", lambda c: c["uid"])).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform("claims", lambda c: c["items"])))).alias("item_ids"),
-        F.transform(F.array_sort(F.flatten(F.transform("claims", lambda c: c["acts"]))), lambda a: a["evid"]).alias("events"),
-        end_ms.alias("ts"),
-        "ws",
-    )

@@ -266,8 +266,9 @@ def start_alert_stream(spark: SparkSession, source: str, table: str, checkpoint:
     newest emitted pane end is complete (all its panes are final), so each
     batch builds exactly the windows that became complete since the last
     one, from the panes just written plus the recent ones read back, and
-    writes their documents keyed by ``(dt, alert_id)``.  Events later than
-    the watermark are dropped.
+    writes their documents keyed by ``(dt, alert_id)``.  The rule runs on
+    the panes' flags; arrays are built only for the latest alerting window
+    of each device and minute.  Events later than the watermark are dropped.
     """
     AL._check(window_s, slide_s)
     slide_ms, window_ms = slide_s * 1000, window_s * 1000
@@ -301,10 +302,10 @@ def start_alert_stream(spark: SparkSession, source: str, table: str, checkpoint:
             & (F.col("pane") > F.lit(first_ws))
             & (F.col("pane") < F.lit(complete_to))
         )
-        rows = AL.windows_from_panes(AL.candidate_panes(recent, min_claimants), window_s, slide_s).where(
-            (F.col("ws") > F.lit(first_ws)) & (F.col("ws") <= F.lit(last_ws))
+        docs = AL.throttled_documents(
+            AL.candidate_panes(recent, min_claimants), window_s, slide_s, min_claimants,
+            windows_from=lambda w: w.where((F.col("ws") > F.lit(first_ws)) & (F.col("ws") <= F.lit(last_ws))),
         )
-        docs = AL.documents_from_window_rows(rows, window_s, min_claimants)
         write_batch(docs.select(*ALERT_DOC_SCHEMA.fieldNames()), table, batch_id, ["dt"])
 
     return _start(panes, handle, checkpoint, trigger, "coupon_alerts")
@@ -325,9 +326,11 @@ def close_open_windows(spark: SparkSession, source: str, table: str, query: Stre
     if progress is not None:
         since = dt.datetime.fromtimestamp((done_ms - window_s * 1000) / 1000, dt.timezone.utc)
         log = log.where(F.col("received_at") >= F.lit(since))
-    ev = AL.candidate_events(AL.alert_events(decode_posts(log)), min_claimants)
-    rows = AL.window_rows(ev, window_s, slide_s).where(F.col("ws") + F.lit(window_s * 1000) > F.lit(done_ms))
-    docs = AL.documents_from_window_rows(rows, window_s, min_claimants)
+    panes = AL.pane_contents(AL.candidate_events(AL.alert_events(decode_posts(log)), min_claimants), slide_s)
+    docs = AL.throttled_documents(
+        panes, window_s, slide_s, min_claimants,
+        windows_from=lambda w: w.where(F.col("ws") + F.lit(window_s * 1000) > F.lit(done_ms)),
+    )
     last = query.lastProgress or {}
     batch_id = int(last.get("batchId", -1)) + 1
     write_batch(docs.select(*ALERT_DOC_SCHEMA.fieldNames()), table, batch_id, ["dt"])
