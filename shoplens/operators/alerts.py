@@ -244,6 +244,19 @@ def coupon_alerts(
     return details.select(*_window_bounds(window_s), "mid", "uids", "item_ids", "events")
 
 
+def coupon_alerts_from_panes(
+    panes: DataFrame,
+    window_s: int = ALERT_WINDOW_SECONDS,
+    slide_s: int = ALERT_SLIDE_SECONDS,
+    min_claimants: int = ALERT_MIN_CLAIMANTS,
+    strict: bool = False,
+) -> DataFrame:
+    """``coupon_alerts`` from pane contents (see ``pane_contents``) rather than events."""
+    windows = alerting_windows_from_panes(panes, window_s, slide_s, min_claimants, strict)
+    details = details_from_panes(panes, windows, window_s, slide_s)
+    return details.select(*_window_bounds(window_s), "mid", "uids", "item_ids", "events")
+
+
 def alert_documents(
     ev: DataFrame,
     window_s: int = ALERT_WINDOW_SECONDS,

@@ -14,16 +14,19 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.alert_events(decode_posts(read_app_log(spark, data_dir)))
 
 
-def _candidates(spark: SparkSession, data_dir: str, min_claimants: int) -> DataFrame:
-    """Events of devices that can alert at all, written once: the rule and the documents both read them.
+def _candidate_panes(spark: SparkSession, data_dir: str, min_claimants: int, slide_s: int) -> DataFrame:
+    """Pane contents of the devices that can alert at all, written once: the rule and the documents both read them.
 
     The device filter reads the events twice (to list the devices, then to
     keep their events).  The app log is decoded only once for it: its usable
     events are first written as a narrow table of device, account, action,
-    item and time, far smaller than the JSON bodies, and both reads scan that.
+    item and time, far smaller than the JSON bodies, and both reads scan
+    that.  The kept events are then collapsed to (device, account, pane)
+    rows and written.
     """
     events = materialize(_events(spark, data_dir), "alert_events")
-    return materialize(AL.candidate_events(events, min_claimants), "alert_candidates")
+    candidates = AL.candidate_events(events, min_claimants)
+    return materialize(AL.pane_contents(candidates, slide_s), "alert_panes")
 
 
 def coupon_claimants(spark: SparkSession, data_dir: str, window_s: int = ALERT_WINDOW_SECONDS,
@@ -46,19 +49,22 @@ FROM w GROUP BY ws, mid, uid HAVING bool_or(evid = 'coupon')
 def coupon_alerts(spark: SparkSession, data_dir: str, window_s: int = ALERT_WINDOW_SECONDS,
                   slide_s: int = ALERT_SLIDE_SECONDS, min_claimants: int = ALERT_MIN_CLAIMANTS) -> DataFrame:
     """Every window and device where enough accounts claimed coupons and no claimant clicked an item."""
-    return AL.coupon_alerts(_candidates(spark, data_dir, min_claimants), window_s, slide_s, min_claimants)
+    panes = _candidate_panes(spark, data_dir, min_claimants, slide_s)
+    return AL.coupon_alerts_from_panes(panes, window_s, slide_s, min_claimants)
 
 
 def coupon_alerts_strict(spark: SparkSession, data_dir: str, window_s: int = ALERT_WINDOW_SECONDS,
                          slide_s: int = ALERT_SLIDE_SECONDS, min_claimants: int = ALERT_MIN_CLAIMANTS) -> DataFrame:
     """Alerts under the strict rule: every account on the device claimed and nobody clicked."""
-    return AL.coupon_alerts(_candidates(spark, data_dir, min_claimants), window_s, slide_s, min_claimants, strict=True)
+    panes = _candidate_panes(spark, data_dir, min_claimants, slide_s)
+    return AL.coupon_alerts_from_panes(panes, window_s, slide_s, min_claimants, strict=True)
 
 
 def coupon_alert_index(spark: SparkSession, data_dir: str, window_s: int = ALERT_WINDOW_SECONDS,
                        slide_s: int = ALERT_SLIDE_SECONDS, min_claimants: int = ALERT_MIN_CLAIMANTS) -> DataFrame:
     """Alert documents throttled to one per device and minute, keyed by ``alert_id``."""
-    return AL.alert_documents(_candidates(spark, data_dir, min_claimants), window_s, slide_s, min_claimants)
+    panes = _candidate_panes(spark, data_dir, min_claimants, slide_s)
+    return AL.throttled_documents(panes, window_s, slide_s, min_claimants).drop("ws")
 
 
 def _alert_index(spark: SparkSession, data_dir: str) -> DataFrame:
