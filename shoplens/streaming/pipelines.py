@@ -406,8 +406,17 @@ def start_sale_detail_stream(spark: SparkSession, source: str, table: str, users
     pairs = joined.withColumn("profile_at", F.greatest("line_at", "order_at")).drop("line_at", "order_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        enriched = S.enrich_with_profile(batch, read_user_versions(spark, users_table), as_of)
+        # Only the batch's buyers' versions take part.  The buyer list is as
+        # small as the micro-batch, so adaptive execution broadcasts it and the
+        # semi-join filters the versions where they are scanned; the left join
+        # below then meets a small right side instead of shuffling every
+        # user version each batch.
+        batch = batch.persist()
+        buyers = batch.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
+        versions = read_user_versions(spark, users_table).join(buyers, "id", "left_semi")
+        enriched = S.enrich_with_profile(batch, versions, as_of)
         write_batch(enriched.select(*SALE_DOC_SCHEMA.fieldNames()), table, batch_id, ["dt"])
+        batch.unpersist()
 
     return _start(pairs, handle, checkpoint, trigger, "sale_details")
 
