@@ -266,9 +266,11 @@ def start_alert_stream(spark: SparkSession, source: str, table: str, checkpoint:
     newest emitted pane end is complete (all its panes are final), so each
     batch builds exactly the windows that became complete since the last
     one, from the panes just written plus the recent ones read back, and
-    writes their documents keyed by ``(dt, alert_id)``.  The rule runs on
-    the panes' flags; arrays are built only for the latest alerting window
-    of each device and minute.  Events later than the watermark are dropped.
+    writes their documents keyed by ``(dt, alert_id)``.  A batch that
+    completes more than one window length of windows (a backlog) runs the
+    rule on the panes' flags first and builds arrays only for the latest
+    alerting window of each device and minute.  Events later than the
+    watermark are dropped.
     """
     AL._check(window_s, slide_s)
     slide_ms, window_ms = slide_s * 1000, window_s * 1000
@@ -302,10 +304,18 @@ def start_alert_stream(spark: SparkSession, source: str, table: str, checkpoint:
             & (F.col("pane") > F.lit(first_ws))
             & (F.col("pane") < F.lit(complete_to))
         )
-        docs = AL.throttled_documents(
-            AL.candidate_panes(recent, min_claimants), window_s, slide_s, min_claimants,
-            windows_from=lambda w: w.where((F.col("ws") > F.lit(first_ws)) & (F.col("ws") <= F.lit(last_ws))),
-        )
+        cand = AL.candidate_panes(recent, min_claimants)
+        in_batch = (F.col("ws") > F.lit(first_ws)) & (F.col("ws") <= F.lit(last_ws))
+        if last_ws - first_ws <= window_ms:
+            # Steady state: a batch completes about one window per device, so
+            # building each window's arrays directly takes the fewest stages.
+            rows = AL.windows_from_panes(cand, window_s, slide_s).where(in_batch)
+            docs = AL.documents_from_window_rows(rows, window_s, min_claimants)
+        else:
+            # A backlog completes many windows at once: the rule runs on pane
+            # flags first, and arrays are built only for the latest alerting
+            # window of each device and minute.
+            docs = AL.throttled_documents(cand, window_s, slide_s, min_claimants, windows_from=lambda w: w.where(in_batch))
         write_batch(docs.select(*ALERT_DOC_SCHEMA.fieldNames()), table, batch_id, ["dt"])
 
     return _start(panes, handle, checkpoint, trigger, "coupon_alerts")
