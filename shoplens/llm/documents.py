@@ -13,6 +13,14 @@ from shoplens.sources.tables import table_path
 #: Texts handed to one call at a time: code points of text, so that many long texts never meet in memory.
 CALL_CHARS = 8_000_000
 
+#: ASCII letters in lower case and digits stay; other ASCII characters separate words.
+_SEPARATED = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
+
+
+def plain_words(text: str) -> list[bytes]:
+    """The words of a text in UTF-8: runs of ASCII letters, in lower case, digits and characters beyond ASCII."""
+    return text.encode().translate(_SEPARATED).split()
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.documents import doc_id_remainder, filter_texts, map_texts, read_documents, read_labels
+from shoplens.llm.documents import doc_id_remainder, filter_texts, map_texts, plain_words, read_documents, read_labels
 from shoplens.sources.checkpoints import materialize
 
 #: Examples that the model is fitted on at most, picked by a hash of their ids.
@@ -32,10 +32,6 @@ RATE = 0.05
 SHRINKAGE = 1e-4
 FOLDS = 5
 
-#: ASCII letters in lower case and digits stay; other ASCII characters separate words.
-_SEPARATED = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A linear model of the words present in a text."""
@@ -50,7 +46,7 @@ class ToxicityModel:
 
 
 def distinct_words(text: str) -> set[bytes]:
-    return set(text.encode().translate(_SEPARATED).split())
+    return set(plain_words(text))
 
 
 def telling_words(toxic: list[str], unlabelled: list[str]) -> dict[str, int]:
