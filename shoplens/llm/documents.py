@@ -35,6 +35,16 @@ def doc_id_remainder(n: int = 5) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
 
 
+def hashed_sample(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the rows, picked by a hash of doc_id so that every run picks the same.
+
+    A threshold on the hash leaves about that many rows before they are put in order.
+    """
+    share = min(1.0, 1.1 * most / max(1, rows.count()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    return rows.where(place < int(share * (1 << 40))).orderBy(place, *rows.columns).limit(most)
+
+
 def runs_of_texts(texts: list[str]) -> Iterator[tuple[int, int]]:
     """Splits a batch into runs ``(start, end)`` of about ``CALL_CHARS`` code points, one text at least."""
     start = size = 0

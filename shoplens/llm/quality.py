@@ -12,9 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplens.llm.documents import map_texts, read_documents, read_labels
+from shoplens.llm.documents import hashed_sample, map_texts, read_documents, read_labels
 from shoplens.sources.checkpoints import materialize
 
 WHITE_SPACE = " \t\n\r\x0b\x0c"
@@ -161,7 +160,7 @@ def train(docs: DataFrame, labels: DataFrame) -> LineModel:
     At most MAX_EXAMPLES documents are used; only their lines' features reach the driver.
     """
     picked = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-    picked = materialize(picked.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(MAX_EXAMPLES), "quality_examples")
+    picked = materialize(hashed_sample(picked, MAX_EXAMPLES), "quality_examples")
 
     def features(texts: list[str]) -> list[list[list[float]]]:
         return [[line_features(*lines_with_words(t)).astype(np.float32).ravel() for t in texts]]

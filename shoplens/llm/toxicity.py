@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.documents import doc_id_remainder, filter_texts, map_texts, plain_words, read_documents, read_labels
+from shoplens.llm.documents import doc_id_remainder, filter_texts, hashed_sample, map_texts, plain_words, read_documents, read_labels
 from shoplens.sources.checkpoints import materialize
 
 #: Examples that the model is fitted on at most, picked by a hash of their ids.
@@ -96,8 +96,8 @@ def fit(toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityModel:
 
 def _examples(docs: DataFrame, ids: DataFrame, most: int) -> list[str]:
     """The distinct words of at most ``most`` of the documents ``ids``, the same ones in every run."""
-    picked = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    found = docs.join(materialize(picked, "toxicity_examples"), "doc_id", "left_semi")
+    picked = materialize(hashed_sample(ids.select("doc_id").distinct(), most), "toxicity_examples")
+    found = docs.join(picked, "doc_id", "left_semi")
     words = map_texts(found, "words string", lambda texts: [[b" ".join(sorted(distinct_words(t))).decode() for t in texts]])
     return [row.words for row in words.orderBy("doc_id", "words").limit(most).collect()]
 
