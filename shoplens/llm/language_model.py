@@ -153,6 +153,26 @@ class ClassModel:
         return len(found), int((counts > 0).sum()), float(base), float(score), [(w.decode(), k) for w, k in unlisted.items()]
 
 
+def frequent_words(counts: DataFrame, most: int = LISTED_WORDS) -> dict[bytes, int]:
+    """At most ``most`` of the most frequent words with their counts, END first.
+
+    A histogram of counts by eighths of a doubling gives the count from which
+    few enough words remain, so that no sort is needed.
+    """
+    level = F.floor(F.log2("count") * 8)
+    levels = counts.groupBy(level.alias("level")).agg(F.count("word").alias("words")).orderBy(F.desc("level")).collect()
+    words, lowest = 0, 1 << 10
+    for row in levels:
+        words += row.words
+        if words > most:
+            break
+        lowest = row.level
+    top = counts.where((level >= lowest) | (F.col("word") == END.decode())).toPandas()
+    top = top.sort_values(["count", "word"], ascending=[False, True])
+    listed = {word.encode(): int(n) for word, n in zip(top["word"], top["count"], strict=True)}
+    return {END: listed.pop(END, 0)} | listed
+
+
 def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     """Learns the model from ``docs``; also returns the written counts of all words.
 
@@ -160,9 +180,7 @@ def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     """
     counts = materialize(word_counts(docs), "word_counts")
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("word").alias("words")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(LISTED_WORDS).toPandas()
-    listed = {word.encode(): int(n) for word, n in zip(top["word"], top["count"], strict=True)}
-    listed = {END: listed.pop(END, 0)} | listed
+    listed = frequent_words(counts)
     clustered = list(listed)[:CLUSTERED_WORDS]
     follows = follow_counts(docs, clustered)
     classes = exchange_clusters(follows)
