@@ -24,8 +24,10 @@ VOCABULARY = "word_bpe_49k.json"
 #: A cut every 512 bytes on average.
 CUT_BITS = 9
 #: A Python worker starts afresh beyond so many known words, and so many bytes of known chunks.
-KNOWN_WORDS = 1_000_000
-KNOWN_CHUNK_BYTES = 16_000_000
+KNOWN_WORDS = 150_000
+KNOWN_CHUNK_BYTES = 4_000_000
+#: Ids of a text take many times its room while they are handled, so few texts are taken at a time.
+CALL_BYTES = 500_000
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
@@ -92,7 +94,7 @@ def encoded(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",
         ids = own.encode(texts)
         return ids, own.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
 
-    return map_texts(docs, "ids array<int>, decoded string", work, keep)
+    return map_texts(docs, "ids array<int>, decoded string", work, keep, CALL_BYTES)
 
 
 def default_vocabulary() -> str:

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,8 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoplens.sources.tables import table_path
 
-#: Texts handed to one call at a time: code points of text, so that many long texts never meet in memory.
-CALL_CHARS = 8_000_000
+#: Bytes of text handed to one call at a time, so that many long texts never meet in memory.
+CALL_BYTES = 2_000_000
 
 #: ASCII letters in lower case and digits stay; other ASCII characters separate words.
 _SEPARATED = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
@@ -45,12 +47,12 @@ def hashed_sample(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(place < int(share * (1 << 40))).orderBy(place, *rows.columns).limit(most)
 
 
-def runs_of_texts(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Splits a batch into runs ``(start, end)`` of about ``CALL_CHARS`` code points, one text at least."""
+def runs_of_texts(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """Splits a column into runs ``(start, end)`` of about ``most`` bytes, one text at least."""
     start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= CALL_CHARS:
+    for i, length in enumerate(pc.binary_length(texts).to_pylist()):
+        size += length
+        if size >= most:
             yield start, i + 1
             start, size = i + 1, 0
     if start < len(texts):
@@ -58,7 +60,11 @@ def runs_of_texts(texts: list[str]) -> Iterator[tuple[int, int]]:
 
 
 def map_texts(
-    docs: DataFrame, fields: str, work: Callable[[list[str]], Sequence], keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    fields: str,
+    work: Callable[[list[str]], Sequence],
+    keep: Sequence[str] = ("doc_id",),
+    call_bytes: int = CALL_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns of every document with the columns ``fields`` (a DDL string) that ``work`` makes.
 
@@ -72,24 +78,28 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(len(keep)).to_pylist()
-            for a, b in runs_of_texts(texts):
-                made = work(texts[a:b])
+            texts = batch.column(len(keep))
+            for a, b in runs_of_texts(texts, call_bytes):
+                made = work(texts.slice(a, b - a).to_pylist())
                 kept = [batch.column(i).slice(a, b - a).cast(arrow.field(i).type) for i in range(len(keep))]
                 yield pa.RecordBatch.from_arrays(
                     [*kept, *(pa.array(v, type=arrow.field(len(keep) + i).type) for i, v in enumerate(made))],
                     schema=arrow,
                 )
+            # Idle workers keep what they once took unless it is given back.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
-def filter_texts(docs: DataFrame, stays: Callable[[str], bool]) -> DataFrame:
-    """The rows of ``docs`` whose text (a null one as an empty one) passes ``stays``."""
-    place = docs.columns.index("text")
+def value_of_text(kind: str, work: Callable[[str], object]) -> Column:
+    """One value per row, computed from its text (a null one as an empty one).
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array([stays(t or "") for t in batch.column(place).to_pylist()], pa.bool_()))
+    Only the text goes to Python, so this suits tables whose other columns, or the text itself, are needed later.
+    """
+
+    @F.pandas_udf(kind)
+    def value(texts: pd.Series) -> pd.Series:
+        return texts.map(work)
 
-    return docs.mapInArrow(run, docs.schema)
+    return value(F.coalesce("text", F.lit("")))

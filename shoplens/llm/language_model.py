@@ -30,6 +30,8 @@ SWEEPS = 5
 #: Pseudo-counts with which a class's own transitions are mixed with those of all classes.
 SMOOTHING = 20.0
 FOLDS = 5
+#: Text whose words a task sums up before they are shuffled.
+COUNTED_BYTES = 8_000_000
 
 
 def tokens(text: str) -> list[bytes]:
@@ -47,7 +49,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         # The whole batch's counts stand in its first row.
         return [[[(word.decode(), n) for word, n in found.items()]] + [[]] * (len(texts) - 1)]
 
-    batches = map_texts(docs, "counts array<struct<word:string,count:bigint>>", count, ())
+    batches = map_texts(docs, "counts array<struct<word:string,count:bigint>>", count, (), COUNTED_BYTES)
     return batches.select(F.inline("counts")).groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -73,7 +75,7 @@ def follow_counts(docs: DataFrame, clustered: list[bytes]) -> np.ndarray:
         pairs = np.flatnonzero(total)
         return [[list(zip(pairs.tolist(), total[pairs].tolist(), strict=True))] + [[]] * (len(texts) - 1)]
 
-    batches = map_texts(docs, "pairs array<struct<pair:int,count:bigint>>", count, ())
+    batches = map_texts(docs, "pairs array<struct<pair:int,count:bigint>>", count, (), COUNTED_BYTES)
     sums = batches.select(F.inline("pairs")).groupBy("pair").agg(F.sum("count").alias("count")).toPandas()
     follows = np.zeros(n * (n + 1))
     follows[sums["pair"].to_numpy(int)] = sums["count"].to_numpy(float)

@@ -43,7 +43,7 @@ SHIFT = 2
 MIN_VOTES, MIN_WORDS = 0.25, 0.8
 #: A word as in ``plain_words``, for texts in either case.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 
 
 class _WordHashes(dict):

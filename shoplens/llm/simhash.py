@@ -9,7 +9,6 @@ not paired up: its members are linked through the values one bit away from
 them, which two fingerprints share exactly if they differ in at most two bits.
 """
 
-from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shoplens.llm.documents import map_texts, read_documents
+from shoplens.llm.documents import read_documents, value_of_text
 from shoplens.operators.graph import smallest_connected
 from shoplens.sources.checkpoints import materialize
 
@@ -52,11 +51,9 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view(np.int64)[0])
 
 
-def with_fingerprint(
-    docs: DataFrame, keep: Sequence[str] = ("doc_id",), shingle_words: int = SHINGLE_WORDS
-) -> DataFrame:
-    """The ``keep`` columns and ``simhash`` of every row; a null text counts as an empty one."""
-    return map_texts(docs, "simhash bigint", lambda texts: [[simhash(t, shingle_words) for t in texts]], keep)
+def fingerprints(shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of each row's text; a null text counts as an empty one."""
+    return value_of_text("bigint", lambda text: simhash(text, shingle_words))
 
 
 def _one_bit_away() -> Column:
@@ -127,7 +124,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     component_id only if no row connected to them has an id.  Repeated rows
     give repeated results; other columns of ``docs`` are ignored.
     """
-    prints = materialize(with_fingerprint(docs, shingle_words=shingle_words), "simhash_fingerprints")
+    prints = materialize(docs.select("doc_id", fingerprints(shingle_words).alias("simhash")), "simhash_fingerprints")
     first = prints.groupBy("simhash").agg(F.min("doc_id").alias("first_doc"))
     members = materialize(groups(prints, max_distance).join(first, "simhash"), "simhash_groups")
     components = members.groupBy("group").agg(F.min("first_doc").alias("component_id"))
@@ -141,8 +138,10 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     repeated as a whole one stays.  The rows are written with a number each, so
     that equal rows can be told apart.
     """
-    numbered = with_fingerprint(docs, docs.columns, shingle_words).select(
-        F.struct(*docs.columns).alias("doc"), "simhash", F.monotonically_increasing_id().alias("row")
+    numbered = docs.select(
+        F.struct(*docs.columns).alias("doc"),
+        fingerprints(shingle_words).alias("simhash"),
+        F.monotonically_increasing_id().alias("row"),
     )
     rows = materialize(numbered, "simhash_rows")
     order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")

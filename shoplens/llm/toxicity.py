@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.documents import doc_id_remainder, filter_texts, hashed_sample, map_texts, plain_words, read_documents, read_labels
+from shoplens.llm.documents import doc_id_remainder, hashed_sample, map_texts, plain_words, read_documents, read_labels, value_of_text
 from shoplens.sources.checkpoints import materialize
 
 #: Examples that the model is fitted on at most, picked by a hash of their ids.
@@ -123,7 +123,7 @@ def scored(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, from_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``from_score``."""
-    return filter_texts(docs, lambda text: model.score(text) < from_score)
+    return docs.where(value_of_text("double", model.score) < from_score)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
