@@ -20,8 +20,8 @@ from shoplens.sources.keyed import BATCH_COLUMN, read_batches, write_batch
 
 GROUP = ["source", "lang", "tokenizer"]
 #: What a batch's documents count as from then on; a deleted one has null tokens.
-DOCUMENTS = T.StructType.fromDDL("doc_id bigint, tokenizer string, source string, lang string, tokens bigint")
-TOTALS = T.StructType.fromDDL("source string, lang string, tokenizer string, documents bigint, tokens bigint")
+DOCUMENTS = T.StructType().add("doc_id", "long").add("tokenizer", "string").add("source", "string").add("lang", "string").add("tokens", "long")
+TOTALS = T.StructType().add("source", "string").add("lang", "string").add("tokenizer", "string").add("documents", "long").add("tokens", "long")
 
 
 def commit(changes: DataFrame, table: str, batch_id: int, vocabulary: str) -> None:
