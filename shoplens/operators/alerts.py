@@ -348,49 +348,3 @@ def window_row_aggregates() -> list[Column]:
         F.collect_list(F.struct("ts", "uid", "evid")).alias("acts"),
         F.collect_set(F.when(F.col("evid") == F.lit(COUPON), F.col("itemid"))).alias("items"),
     ]
-
-
-def windows_from_panes(
-    panes: DataFrame, window_s: int = ALERT_WINDOW_SECONDS, slide_s: int = ALERT_SLIDE_SECONDS
-) -> DataFrame:
-    """Per (window, device, account) rows merged from finished pane rows (``pane`` = pane start, ms)."""
-    _check(window_s, slide_s)
-    spread = panes.withColumn("ws", F.explode(_window_starts(F.col("pane"), window_s, slide_s)))
-    return spread.groupBy("ws", "mid", "uid").agg(
-        F.bool_or("coupon").alias("coupon"),
-        F.bool_or("click").alias("click"),
-        F.flatten(F.collect_list("acts")).alias("acts"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-    )
-
-
-def documents_from_window_rows(
-    rows: DataFrame,
-    window_s: int = ALERT_WINDOW_SECONDS,
-    min_claimants: int = ALERT_MIN_CLAIMANTS,
-    offset_hours: int = LOCAL_UTC_OFFSET_HOURS,
-) -> DataFrame:
-    """Alert documents (with their window start ``ws``) from finished per-(window, device, account) rows.
-
-    Not yet throttled across batches: several windows of one device and
-    minute may appear; readers keep the latest ``ws`` per ``alert_id``.
-    """
-    claim = F.when(F.col("coupon"), F.struct("uid", "acts", "items"))
-    per_device = rows.groupBy("ws", "mid").agg(
-        F.count_if("coupon").alias("claimants"),
-        F.bool_or(F.col("coupon") & F.col("click")).alias("claimant_clicked"),
-        F.collect_list(claim).alias("claims"),
-    )
-    alerting = per_device.where((F.col("claimants") >= F.lit(min_claimants)) & ~F.col("claimant_clicked"))
-    end_ms = F.col("ws") + F.lit(window_s * 1000)
-    end = F.timestamp_millis(end_ms)
-    return alerting.select(
-        F.concat(F.col("mid"), F.lit("_"), local_minute_label(end, offset_hours)).alias("alert_id"),
-        local_date(end, offset_hours).alias("dt"),
-        "mid",
-        F.array_sort(F.transform("claims", lambda c: c["uid"])).alias("uids"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform("claims", lambda c: c["items"])))).alias("item_ids"),
-        F.transform(F.array_sort(F.flatten(F.transform("claims", lambda c: c["acts"]))), lambda a: a["evid"]).alias("events"),
-        end_ms.alias("ts"),
-        "ws",
-    )

@@ -46,12 +46,13 @@ def is_subscribed(table_name: Column, op: Column) -> Column:
 
 
 def row_images(
-    binlog: DataFrame, table: str, ops: list[str], db: str = SUBSCRIBED_DB, distinct: bool = False
+    binlog: DataFrame, table: str, ops: list[str], columns: list[str], db: str = SUBSCRIBED_DB, distinct: bool = False
 ) -> DataFrame:
     """One row per changed row of ``table`` with an operation in ``ops``.
 
     Output: ``seq, pos`` (0-based row position), ``op, executed_at`` and the
-    ``before`` / ``after`` images as ``MAP<STRING,STRING>``.  ``distinct``
+    ``before`` / ``after`` images as ``MAP<STRING,STRING>`` of the named
+    ``columns`` only, so that no other value is shuffled.  ``distinct``
     keeps one row per ``(seq, pos)`` when redelivered copies must count once.
     """
     entries = binlog.where(
@@ -60,13 +61,17 @@ def row_images(
         & (F.col("table_name") == F.lit(table))
         & F.col("op").isin(ops)
     ).select("seq", "op", "executed_at", F.posexplode("rows").alias("pos", "row"))
+
+    def image(name: str) -> Column:
+        return F.map_from_entries(F.filter(name, lambda c: c["name"].isin(columns)))
+
     images = entries.select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
         "op",
         "executed_at",
-        F.map_from_entries("row.before").alias("before"),
-        F.map_from_entries("row.after").alias("after"),
+        image("row.before").alias("before"),
+        image("row.after").alias("after"),
     )
     return images.dropDuplicates(["seq", "pos"]) if distinct else images
 
@@ -105,7 +110,7 @@ def route_changes(binlog: DataFrame) -> DataFrame:
 
 def order_images(binlog: DataFrame, distinct: bool = False) -> DataFrame:
     """Order insert images with every order column as text, plus ``seq, pos, executed_at``."""
-    images = row_images(binlog, ORDER_INFO, ["INSERT"], distinct=distinct)
+    images = row_images(binlog, ORDER_INFO, ["INSERT"], ORDER_COLUMNS, distinct=distinct)
     return images.select("seq", "pos", "executed_at", *[image_value(F.col("after"), c).alias(c) for c in ORDER_COLUMNS])
 
 
@@ -165,7 +170,7 @@ def order_records(orders: DataFrame) -> DataFrame:
 
 def detail_images(binlog: DataFrame, distinct: bool = False) -> DataFrame:
     """Order-line insert images with every line column as text, plus ``seq, pos, executed_at``."""
-    images = row_images(binlog, ORDER_DETAIL, ["INSERT"], distinct=distinct)
+    images = row_images(binlog, ORDER_DETAIL, ["INSERT"], DETAIL_COLUMNS, distinct=distinct)
     return images.select("seq", "pos", "executed_at", *[image_value(F.col("after"), c).alias(c) for c in DETAIL_COLUMNS])
 
 
@@ -186,7 +191,7 @@ def lines_table(binlog: DataFrame) -> DataFrame:
 
 def user_images(binlog: DataFrame, distinct: bool = False) -> DataFrame:
     """User insert and update images reduced to the five kept fields, plus ``seq, pos, op, executed_at``."""
-    images = row_images(binlog, USER_INFO, ["INSERT", "UPDATE"], distinct=distinct)
+    images = row_images(binlog, USER_INFO, ["INSERT", "UPDATE"], USER_KEPT_COLUMNS, distinct=distinct)
     return images.select(
         "seq", "pos", "op", "executed_at", *[image_value(F.col("after"), c).alias(c) for c in USER_KEPT_COLUMNS]
     )
@@ -202,7 +207,7 @@ def user_changes(binlog: DataFrame) -> DataFrame:
 
     A field changed when before and after differ, NULL equal only to NULL.
     """
-    updates = row_images(binlog, USER_INFO, ["UPDATE"], distinct=True)
+    updates = row_images(binlog, USER_INFO, ["UPDATE"], USER_KEPT_COLUMNS, distinct=True)
 
     def changed(name: str) -> Column:
         return ~image_value(F.col("before"), name).eqNullSafe(image_value(F.col("after"), name))

@@ -1,6 +1,6 @@
 """Staff search index: applying ordered writes and deletes, and reading live documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,9 +36,14 @@ def apply_mutations(mutations: DataFrame) -> DataFrame:
 def staff_fields(live: DataFrame) -> DataFrame:
     """Live documents with their fields as columns, tagged with their index.
 
-    ``balance`` and ``age`` are read from JSON numbers or numeric text;
-    anything else gives NULL.
+    ``balance`` and ``age`` are doubles read from JSON numbers or numeric text;
+    anything else, "NaN" included, gives NULL.
     """
+
+    def number(text: Column) -> Column:
+        value = F.trim(text).try_cast("double")
+        return F.when(~F.isnan(value), value)
+
     doc = F.from_json("doc", _STAFF_SCHEMA)
     return live.select("index_name", "doc_id", doc.alias("d")).select(
         "index_name",
@@ -48,6 +53,6 @@ def staff_fields(live: DataFrame) -> DataFrame:
         F.col("d.name").alias("name"),
         F.col("d.gender").alias("gender"),
         F.col("d.hobby").alias("hobby"),
-        F.trim(F.col("d.balance")).try_cast("double").alias("balance"),
-        F.trim(F.col("d.age")).try_cast("double").cast("int").alias("age"),
+        number(F.col("d.balance")).alias("balance"),
+        number(F.col("d.age")).alias("age"),
     )

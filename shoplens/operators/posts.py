@@ -21,10 +21,8 @@ STARTUP_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs"]
 EVENT_FIELDS = ["mid", "uid", "appid", "area", "os", "type", "evid", "pgid", "npgid", "itemid"]
 POST_FIELDS = ["type", "mid", "uid", "appid", "area", "os", "ch", "vs", "evid", "pgid", "npgid", "itemid"]
 
-_CORRUPT = "_corrupt_record"
-_POST_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in POST_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
-)
+_POST_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in POST_FIELDS]))
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def non_empty(c: Column) -> Column:
@@ -41,18 +39,20 @@ def decode_posts(
     ``log_date``, ``log_hour`` (two digits), ``malformed`` (body is not a JSON
     object), ``is_startup`` (``type`` is exactly ``startup``) and the post
     fields as text.  Malformed rows keep NULL fields; callers filter on
-    ``malformed``.  Catalyst prunes the JSON fields a job does not use.
+    ``malformed``.
     ``keep_body`` also passes the raw ``body`` through, for jobs that re-emit it.
     """
-    parsed = F.from_json("body", _POST_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    # As the only element of an array, a body with text after its object is an error.
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), _POST_SCHEMA, _STRICT_JSON)
+    parsed = F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
     body = ["body"] if keep_body else []
     # The parse sits in a one-row generator so that filters on its fields
     # stay above it: pushed below a plain projection, each filter would
     # inline and re-run the JSON parse.
     df = app_log.select(
-        "log_offset", "received_at", "logger_host", *body, F.inline(F.array(F.struct(parsed.alias("j"))))
+        "log_offset", "received_at", "logger_host", *body, F.explode(parsed).alias("j")
     )
-    malformed = F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull()
+    malformed = F.col("j").isNull()
     return df.select(
         "log_offset",
         "received_at",
@@ -96,12 +96,15 @@ def stamp_body(body: Column, ts_millis: Column) -> Column:
     """The JSON object of ``body`` with ``ts`` set to ``ts_millis``, every other field kept.
 
     The object is read as ``MAP<STRING, VARIANT>`` so that numbers, nested
-    objects and unknown fields survive unchanged; NULL when the body is not
-    an object.
+    objects and unknown fields survive unchanged.  An object with a repeated
+    key has no such map: its text stays as it is, and ``ts`` is put last, where
+    readers let it replace an earlier one.  ``body`` has to be an object.
     """
     obj = F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>")
     without_ts = F.map_filter(obj, lambda k, _: k != F.lit("ts"))
-    return F.to_json(F.map_concat(without_ts, F.create_map(F.lit("ts"), F.parse_json(ts_millis.cast("string")))))
+    stamped = F.to_json(F.map_concat(without_ts, F.create_map(F.lit("ts"), F.parse_json(ts_millis.cast("string")))))
+    opened = F.regexp_replace(body, r"\}\s*$", "")
+    return F.coalesce(stamped, F.concat(opened, F.lit(',"ts":'), ts_millis.cast("string"), F.lit("}")))
 
 
 def route_posts(posts_with_body: DataFrame) -> DataFrame:

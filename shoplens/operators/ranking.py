@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.sources.checkpoints import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -12,9 +14,8 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     No single task sees all rows: the rows are range-partitioned on the
     order, sorted within partitions and numbered locally; a per-partition
     count (one row per partition) is prefix-summed and broadcast back as
-    each partition's starting rank.  Both uses of the range exchange are
-    the same plan node, which Spark reuses, so the partition boundaries are
-    computed once.
+    each partition's starting rank.  The numbered rows are written once and
+    both uses read that copy, so they agree on the partitions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -23,6 +24,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     ordered = ordered.withColumn("_part", F.shiftright("_row_id", _ROW_BITS)).withColumn(
         "_local", F.col("_row_id") - F.shiftleft(F.col("_part"), _ROW_BITS)
     )
+    ordered = materialize(ordered, "ranked_rows")
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.withColumn(
         "_start",

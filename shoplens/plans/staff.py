@@ -29,8 +29,9 @@ SELECT index_name, id AS doc_id, doc, seq, written_at FROM l WHERE op = 'index'
 
 
 def union_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All live staff documents of every index as one table, fields as columns, tagged with their index."""
-    return D.staff_fields(apply_index_mutations(spark, data_dir))
+    """All live staff documents of every index as one table, tagged with their index; ages in whole years."""
+    docs = D.staff_fields(apply_index_mutations(spark, data_dir))
+    return docs.withColumn("age", F.col("age").try_cast("int"))
 
 
 UNION_INDEXES_SQL = """
@@ -54,7 +55,7 @@ def search_documents(spark: SparkSession, data_dir: str, keyword: str = STAFF_KE
     a gender value, its hit count and mean age.  Total hits and the best
     score repeat on every row.
     """
-    docs = materialize(union_indexes(spark, data_dir), "staff_documents")
+    docs = materialize(D.staff_fields(apply_index_mutations(spark, data_dir)), "staff_documents")
     hits = S.bm25(docs, "hobby", keyword, corpus=[])
     shown = page(hits, hit_order(), from_, size)
     buckets = S.terms_facet_avg(hits, "gender", "age")

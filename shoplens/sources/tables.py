@@ -59,26 +59,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads one raw table with its declared schema, spread over the cluster's cores.
-
-    A large table arrives as many files and row groups and already scans in
-    parallel; a table stored in very few row groups scans in very few tasks,
-    and every JSON decode after it would too.  Only when the scan has at most
-    a quarter as many partitions as the cluster has cores are the rows dealt
-    round-robin to ``defaultParallelism`` partitions, so a big table never
-    pays for a shuffle it does not need.  The check reads the planned
-    partition count, which costs a file listing, not a job.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartitions a DataFrame whose scan has far fewer partitions than the session has cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= cores:
-        return df.repartition(cores)
-    return df
+    """Reads one raw table with its declared schema, as it is stored."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_app_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from shoplens.operators.activity import DAU_COLUMNS, drop_seen, first_launch
 from shoplens.operators.posts import decode_posts, route_posts
 from shoplens.operators.revenue import gmv_hourly
 from shoplens.sources.keyed import read_batches, resolve, write_batch
-from shoplens.sources.tables import APP_LOG_SCHEMA, spread
+from shoplens.sources.tables import APP_LOG_SCHEMA
 from shoplens.streaming.sources import read_stream
 
 AVAILABLE_NOW = "available_now"
@@ -251,6 +251,8 @@ PANE_SCHEMA = T.StructType(
 )
 PROGRESS_SCHEMA = T.StructType([T.StructField("complete_to", T.LongType())])
 _DAY_MS = 86_400_000
+# Documents written when a stream closes have a folder of their own, which no batch of a resumed stream replaces.
+CLOSING_BATCH = -1
 
 
 def start_alert_stream(spark: SparkSession, source: str, table: str, checkpoint: str, watermark: str = "10 minutes",
@@ -266,10 +268,9 @@ def start_alert_stream(spark: SparkSession, source: str, table: str, checkpoint:
     newest emitted pane end is complete (all its panes are final), so each
     batch builds exactly the windows that became complete since the last
     one, from the panes just written plus the recent ones read back, and
-    writes their documents keyed by ``(dt, alert_id)``.  A batch that
-    completes more than one window length of windows (a backlog) runs the
-    rule on the panes' flags first and builds arrays only for the latest
-    alerting window of each device and minute.  Events later than the
+    writes their documents keyed by ``(dt, alert_id)``.  The rule runs on the
+    panes' flags first; arrays are built only for the latest alerting window
+    of each device and minute.  Events later than the
     watermark are dropped.
     """
     AL._check(window_s, slide_s)
@@ -306,16 +307,7 @@ def start_alert_stream(spark: SparkSession, source: str, table: str, checkpoint:
         )
         cand = AL.candidate_panes(recent, min_claimants)
         in_batch = (F.col("ws") > F.lit(first_ws)) & (F.col("ws") <= F.lit(last_ws))
-        if last_ws - first_ws <= window_ms:
-            # Steady state: a batch completes about one window per device, so
-            # building each window's arrays directly takes the fewest stages.
-            rows = AL.windows_from_panes(cand, window_s, slide_s).where(in_batch)
-            docs = AL.documents_from_window_rows(rows, window_s, min_claimants)
-        else:
-            # A backlog completes many windows at once: the rule runs on pane
-            # flags first, and arrays are built only for the latest alerting
-            # window of each device and minute.
-            docs = AL.throttled_documents(cand, window_s, slide_s, min_claimants, windows_from=lambda w: w.where(in_batch))
+        docs = AL.throttled_documents(cand, window_s, slide_s, min_claimants, windows_from=lambda w: w.where(in_batch))
         write_batch(docs.select(*ALERT_DOC_SCHEMA.fieldNames()), table, batch_id, ["dt"])
 
     return _start(panes, handle, checkpoint, trigger, "coupon_alerts")
@@ -332,7 +324,7 @@ def close_open_windows(spark: SparkSession, source: str, table: str, query: Stre
     """
     progress = read_batches(spark, f"{table}_progress", PROGRESS_SCHEMA).agg(F.max("complete_to")).first()[0]
     done_ms = progress if progress is not None else -(2**62)
-    log = spread(spark.read.schema(APP_LOG_SCHEMA).parquet(source))
+    log = spark.read.schema(APP_LOG_SCHEMA).parquet(source)
     if progress is not None:
         since = dt.datetime.fromtimestamp((done_ms - window_s * 1000) / 1000, dt.timezone.utc)
         log = log.where(F.col("received_at") >= F.lit(since))
@@ -341,9 +333,7 @@ def close_open_windows(spark: SparkSession, source: str, table: str, query: Stre
         panes, window_s, slide_s, min_claimants,
         windows_from=lambda w: w.where(F.col("ws") + F.lit(window_s * 1000) > F.lit(done_ms)),
     )
-    last = query.lastProgress or {}
-    batch_id = int(last.get("batchId", -1)) + 1
-    write_batch(docs.select(*ALERT_DOC_SCHEMA.fieldNames()), table, batch_id, ["dt"])
+    write_batch(docs.select(*ALERT_DOC_SCHEMA.fieldNames()), table, CLOSING_BATCH, ["dt"])
 
 
 def read_alert_documents(spark: SparkSession, table: str) -> DataFrame:

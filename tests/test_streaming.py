@@ -144,7 +144,7 @@ def test_alert_stream_completes_windows_across_batches(spark, work):
 
 
 def test_one_file_feed_catch_up_equals_batch(spark):
-    """A feed given as one file is spread over the cores; the catch-up still equals the batch tables."""
+    """The catch-up over a feed given as one file equals the batch tables."""
     folder = data_dir(FOLDER)
     same(jobs.dau_stream(spark, folder), dau_table_load(spark, folder))
     same(jobs.coupon_alert_stream(spark, folder), alerts.coupon_alert_index(spark, folder))
