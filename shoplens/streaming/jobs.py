@@ -60,9 +60,8 @@ def sale_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "sale_detail_stream")
     source = feed_path(data_dir, "binlog")
     _run(PL.start_users_stream(spark, source, f"{root}/users", f"{root}/users_checkpoint", trigger=PL.AVAILABLE_NOW))
-    _run(PL.start_sale_detail_stream(spark, source, f"{root}/table", f"{root}/users", f"{root}/checkpoint",
-                                     trigger=PL.AVAILABLE_NOW))
-    return PL.read_sale_details(spark, f"{root}/table").select(
+    _run(PL.start_sale_detail_stream(spark, source, f"{root}/table", f"{root}/checkpoint", trigger=PL.AVAILABLE_NOW))
+    return PL.read_sale_details(spark, f"{root}/table", f"{root}/users").select(
         "order_detail_id", "order_id", "user_id", "user_gender", "user_age", "user_known", "dt"
     )
 

@@ -27,7 +27,7 @@ from shoplens.operators import sales as S
 from shoplens.operators.activity import DAU_COLUMNS, drop_seen, first_launch
 from shoplens.operators.posts import decode_posts, route_posts
 from shoplens.operators.revenue import gmv_hourly
-from shoplens.sources.keyed import read_batches, resolve, write_batch
+from shoplens.sources.keyed import read_batches, read_day, resolve, write_batch
 from shoplens.sources.tables import APP_LOG_SCHEMA
 from shoplens.streaming.sources import read_stream
 
@@ -344,56 +344,57 @@ def read_alert_documents(spark: SparkSession, table: str) -> DataFrame:
 
 # ------------------------------------------------------------------ sale details
 
-SALE_DOC_SCHEMA = T.StructType(
-    [
-        T.StructField("order_detail_id", T.StringType()),
-        T.StructField("order_id", T.StringType()),
-        T.StructField("order_status", T.StringType()),
-        T.StructField("create_time", T.StringType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("sku_id", T.StringType()),
-        T.StructField("sku_name", T.StringType()),
+SALE_PAIR_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ["order_detail_id", "order_id", "order_status", "create_time", "user_id"]]
+    + [T.StructField(c, T.StringType()) for c in ["sku_id", "sku_name"]]
+    + [
         T.StructField("sku_price", T.DoubleType()),
-        T.StructField("user_gender", T.StringType()),
-        T.StructField("user_age", T.IntegerType()),
-        T.StructField("user_level", T.StringType()),
-        T.StructField("user_known", T.BooleanType()),
         T.StructField("quantity", T.IntegerType()),
+        T.StructField("profile_at", T.TimestampType()),
         T.StructField("order_seq", T.LongType()),
+        T.StructField("order_pos", T.IntegerType()),
         T.StructField("line_seq", T.LongType()),
+        T.StructField("line_pos", T.IntegerType()),
         T.StructField("dt", T.DateType()),
     ]
 )
+#: One row per order or order-line image, paired or not; the other id is NULL.
+SALE_IMAGE_SCHEMA = T.StructType(
+    [SALE_PAIR_SCHEMA[c] for c in ["order_id", "order_seq", "order_pos", "order_detail_id", "line_seq", "line_pos"]]
+)
 
 
-def start_sale_detail_stream(spark: SparkSession, source: str, table: str, users_table: str, checkpoint: str,
-                             lateness: str = "60 seconds", trigger: str = "5 seconds", as_of=AGE_AS_OF,
+def start_sale_detail_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                             lateness: str = "60 seconds", trigger: str = "5 seconds",
                              within_seconds: int = ORDER_LINE_JOIN_SECONDS,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Joins live orders and lines committed within ``within_seconds`` of each other, in either arrival order.
 
     A stream-stream inner join with watermarks on both commit times: Spark
     keeps each side's state only until the other side can no longer match
-    (the time bound plus ``lateness`` past the watermark).  Each batch of
-    pairs is enriched from the user versions that ``start_users_stream``
-    keeps in ``users_table``.
+    (the time bound plus ``lateness`` past the watermark).  Pairs go to
+    ``<table>/pairs`` by day.  The ids and log positions of all images go to
+    ``<table>/images``, so that readers can tell a pair whose order or line
+    was inserted again later.
     """
     b = read_stream(spark, source, "binlog", max_files_per_trigger)
+    order_images, line_images = C.order_images(b), C.detail_images(b)
     orders = (
-        C.decode_orders(C.order_images(b))
+        C.decode_orders(order_images)
         .where(F.col("error").isNull())
         .select(
             F.col("id").alias("order_id"), "order_status", "create_time", "user_id", F.col("create_date").alias("dt"),
-            F.col("executed_at").alias("order_at"), F.col("seq").alias("order_seq"),
+            F.col("executed_at").alias("order_at"), F.col("seq").alias("order_seq"), F.col("pos").cast("int").alias("order_pos"),
         )
         .withWatermark("order_at", lateness)
     )
     lines = (
-        C.decode_details(C.detail_images(b))
+        C.decode_details(line_images)
+        .where(F.col("id").isNotNull())
         .select(
             F.col("id").alias("order_detail_id"), F.col("order_id").alias("line_order_id"), "sku_id", "sku_name",
             F.col("order_price").try_cast("double").alias("sku_price"), "quantity",
-            F.col("executed_at").alias("line_at"), F.col("seq").alias("line_seq"),
+            F.col("executed_at").alias("line_at"), F.col("seq").alias("line_seq"), F.col("pos").cast("int").alias("line_pos"),
         )
         .withWatermark("line_at", lateness)
     )
@@ -402,26 +403,41 @@ def start_sale_detail_stream(spark: SparkSession, source: str, table: str, users
         orders,
         (F.col("line_order_id") == F.col("order_id"))
         & F.col("line_at").between(F.col("order_at") - bound, F.col("order_at") + bound),
-    ).drop("line_order_id")
-    pairs = joined.withColumn("profile_at", F.greatest("line_at", "order_at")).drop("line_at", "order_at")
+    )
+    pairs = joined.withColumn("profile_at", F.greatest("line_at", "order_at")).select(*SALE_PAIR_SCHEMA.fieldNames())
+    seen = [
+        images.select(F.col("id").alias(key), F.col("seq").alias(f"{kind}_seq"), F.col("pos").cast("int").alias(f"{kind}_pos"))
+        for images, key, kind in [(order_images, "order_id", "order"), (line_images, "order_detail_id", "line")]
+    ]
+    rows = pairs
+    for images in seen:
+        rows = rows.unionByName(images, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Only the batch's buyers' versions take part.  The buyer list is as
-        # small as the micro-batch, so adaptive execution broadcasts it and the
-        # semi-join filters the versions where they are scanned; the left join
-        # below then meets a small right side instead of shuffling every
-        # user version each batch.
         batch = batch.persist()
-        buyers = batch.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
-        versions = read_user_versions(spark, users_table).join(buyers, "id", "left_semi")
-        enriched = S.enrich_with_profile(batch, versions, as_of)
-        write_batch(enriched.select(*SALE_DOC_SCHEMA.fieldNames()), table, batch_id, ["dt"])
+        is_pair = F.col("order_seq").isNotNull() & F.col("line_seq").isNotNull()
+        write_batch(batch.where(is_pair), f"{table}/pairs", batch_id, ["dt"])
+        write_batch(batch.where(~is_pair).select(*SALE_IMAGE_SCHEMA.fieldNames()), f"{table}/images", batch_id)
         batch.unpersist()
 
-    return _start(pairs, handle, checkpoint, trigger, "sale_details")
+    return _start(rows, handle, checkpoint, trigger, "sale_details")
+
 
+def read_sale_details(spark: SparkSession, table: str, users_table: str, day=None, as_of=AGE_AS_OF) -> DataFrame:
+    """Sale-detail documents, one per order line, optionally of one ``day``, whose folders alone are then read for pairs.
 
-def read_sale_details(spark: SparkSession, table: str) -> DataFrame:
-    """Sale-detail documents, one per (dt, order_detail_id)."""
-    rows = read_batches(spark, table, SALE_DOC_SCHEMA).drop("batch_id")
-    return resolve(rows, ["dt", "order_detail_id"], ["order_seq", "line_seq"]).select(*S.SALE_DETAIL_COLUMNS)
+    Only pairs of the latest image of an order with the latest image of a line
+    count.  Buyers' profiles come from the versions that ``start_users_stream``
+    keeps in ``users_table``, so a change that arrives after the sale still counts.
+    """
+    pairs = read_batches(spark, f"{table}/pairs", SALE_PAIR_SCHEMA).drop("batch_id")
+    if day is not None:
+        pairs = read_day(pairs, day)
+    images = read_batches(spark, f"{table}/images", SALE_IMAGE_SCHEMA)
+    for key, kind in [("order_id", "order"), ("order_detail_id", "line")]:
+        place = [f"{kind}_seq", f"{kind}_pos"]
+        latest = images.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*place)).alias("latest"))
+        pairs = pairs.join(latest.select(key, "latest.*"), [key, *place], "left_semi")
+    # An entry delivered twice gives the same pair twice.
+    once = resolve(pairs, ["order_detail_id"], ["line_seq"])
+    return S.enrich_with_profile(once, read_user_versions(spark, users_table), as_of).select(*S.SALE_DETAIL_COLUMNS)

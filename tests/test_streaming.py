@@ -1,8 +1,10 @@
 """Streaming pipelines equal their batch reports, over many micro-batches, after restarts and out of order."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -94,9 +96,41 @@ def test_alert_stream_equals_batch_with_a_wide_watermark(spark, work):
 def test_sale_detail_stream_equals_batch(spark, work):
     write_files(f"{work}/src", split_feed("binlog", "seq", 4))
     PL.start_users_stream(spark, f"{work}/src", f"{work}/users", f"{work}/ucp", PL.AVAILABLE_NOW).awaitTermination()
-    PL.start_sale_detail_stream(spark, f"{work}/src", f"{work}/t", f"{work}/users", f"{work}/cp",
+    PL.start_sale_detail_stream(spark, f"{work}/src", f"{work}/t", f"{work}/cp",
                                 trigger=PL.AVAILABLE_NOW, max_files_per_trigger=1).awaitTermination()
-    same(PL.read_sale_details(spark, f"{work}/t"), orders.sale_detail_index(spark, data_dir(FOLDER)))
+    batch = orders.sale_detail_index(spark, data_dir(FOLDER))
+    same(PL.read_sale_details(spark, f"{work}/t", f"{work}/users"), batch)
+    day = batch.agg({"dt": "max"}).first()[0]
+    same(PL.read_sale_details(spark, f"{work}/t", f"{work}/users", day), batch.where(batch["dt"] == day))
+
+
+def test_sale_details_follow_repeated_orders_and_late_profiles(spark, work):
+    """Made-up changes: order 1 gets a new date, order 2 comes again an hour later, buyer 9's change arrives last."""
+    start = dt.datetime(2026, 3, 5, 2, tzinfo=dt.UTC)
+
+    def entry(seq, seconds, table, **values):
+        after = [{"name": k, "value": v} for k, v in values.items()]
+        return {"seq": seq, "executed_at": start + dt.timedelta(seconds=seconds), "entry_type": "ROWDATA", "db_name": "shop",
+                "table_name": table, "op": "INSERT", "rows": [{"before": [], "after": after}]}
+
+    def order(seq, seconds, order_id, day):
+        return entry(seq, seconds, "order_info", id=order_id, user_id="9", create_time=f"2026-03-{day} 10:00:00")
+
+    batches = [
+        [order(2, 0, "1", "05"), entry(3, 5, "order_detail", id="11", order_id="1", sku_id="7", order_price="2.50", sku_num="1"),
+         order(4, 6, "2", "05"), entry(5, 7, "order_detail", id="12", order_id="2", sku_id="8", order_price="1", sku_num="1")],
+        [order(6, 60, "1", "06"), entry(1, -5, "user_info", id="9", gender="F", user_level="2", birthday="1990-01-01")],
+        [order(7, 3600, "2", "05")],
+    ]
+    schema = pq.read_schema(f"{data_dir(FOLDER)}/binlog.parquet")
+    write_files(f"{work}/src", [pa.Table.from_pylist(rows, schema=schema) for rows in batches])
+    write_files(f"{work}/whole/binlog.parquet", [pa.Table.from_pylist(sum(batches, []), schema=schema)])
+    PL.start_sale_detail_stream(spark, f"{work}/src", f"{work}/t", f"{work}/cp",
+                                trigger=PL.AVAILABLE_NOW, max_files_per_trigger=1).awaitTermination()
+    PL.start_users_stream(spark, f"{work}/src", f"{work}/users", f"{work}/ucp", PL.AVAILABLE_NOW).awaitTermination()
+    got = PL.read_sale_details(spark, f"{work}/t", f"{work}/users")
+    assert [(r.order_detail_id, r.dt, r.user_gender) for r in got.collect()] == [("11", dt.date(2026, 3, 6), "F")]
+    same(got, orders.sale_detail_index(spark, f"{work}/whole"))
 
 
 def test_log_router_keeps_every_delivery(spark, work):
