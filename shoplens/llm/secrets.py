@@ -1,9 +1,10 @@
 """Secrets in texts: fixed rules, and character Markov models for random strings that no rule describes.
 
 Two first-order models give the probability of each character after the one
-before it, in random strings and in ordinary identifiers.  A string is a secret
-if its log-likelihood ratio between the two models is high enough.  Everything
-is built from DataFrame functions and runs inside the scan; only the table of
+before it, in random strings and in ordinary words.  A string is a secret
+if its log-likelihood ratio between the two models is high enough.  The strings
+to judge are not themselves taken as ordinary, or a corpus with many keys would
+teach that keys are ordinary.  Everything is built from DataFrame functions and runs inside the scan; only the table of
 transitions, whose size the alphabet fixes, leaves the executors.
 """
 
@@ -20,10 +21,13 @@ ASSIGNED_VALUE_CHARS = 6
 #: Kind of each fixed rule and what it matches; "assign" also needs a value of ASSIGNED_VALUE_CHARS.
 RULES = {"assign": ASSIGNED, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"(?<![0-9a-f])[0-9a-f]{24,}"}
 #: Strings that the Markov models judge.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
+CANDIDATE_CHARS = 16
+CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{CANDIDATE_CHARS},}}"
 MARKOV = "markov"
 KINDS = [*RULES, MARKOV]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Texts in which a shorter string must stand to count as an ordinary word.
+WORD_TEXTS = 2
 #: Log-likelihood ratio in nats from which a string counts as random: odds of about 3,000 to 1.
 MIN_RATIO = 8.0
 
@@ -84,20 +88,35 @@ def _codes(value: Column) -> Column:
     return F.filter(F.transform(chars, lambda c: F.position(c, F.lit(ALPHABET))), lambda code: code > 0)
 
 
-def labelled_strings(found: DataFrame) -> DataFrame:
-    """``(value, is_random)``: samples to learn from, out of what ``with_candidates`` found.
+def ordinary_words(docs: DataFrame) -> DataFrame:
+    """``(value)``: each string that is too short for a candidate and stands in several texts, once.
 
-    Values that a fixed rule catches are random; other long strings are ordinary
-    identifiers, numbers and words.  As the rules mostly catch hexadecimal
-    digits, the Base64 digest of every ordinary string is a random sample too.
+    A key is too long to be among them, and short random strings rarely recur.
+    """
+    words = F.array_distinct(F.split("text", "[^A-Za-z0-9+/_=-]+"))
+    return (
+        docs.select(F.explode(words).alias("value"))
+        .where(F.length("value").between(2, CANDIDATE_CHARS - 1))
+        .groupBy("value")
+        .agg(F.count("value").alias("texts"))
+        .where(F.col("texts") >= WORD_TEXTS)
+        .select("value")
+    )
+
+
+def labelled_strings(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(value, is_random)``: samples to learn from, out of ``docs`` and what ``with_candidates`` found in them.
+
+    Values that a fixed rule catches are random.  As the rules mostly catch
+    hexadecimal digits, the Base64 digest of every candidate is a random sample
+    too.  The candidates themselves have no label, as any of them may be a key.
     """
     secret = F.transform(
         "secret_rules", lambda m: F.when(m["kind"] == 0, F.regexp_extract(m["value"], ASSIGNED, 1)).otherwise(m["value"])
     )
-    ordinary = F.transform("secret_candidates", lambda m: m["value"])
-    digests = F.transform(ordinary, lambda v: F.base64(F.unhex(F.sha2(v, 256))))
-    sample = lambda values, label: F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(label).alias("is_random")))
-    return found.select(F.inline(F.concat(sample(secret, True), sample(digests, True), sample(ordinary, False))))
+    digests = F.transform("secret_candidates", lambda m: F.base64(F.unhex(F.sha2(m["value"], 256))))
+    random = found.select(F.explode(F.concat(secret, digests)).alias("value"))
+    return random.withColumn("is_random", F.lit(True)).unionByName(ordinary_words(docs).withColumn("is_random", F.lit(False)))
 
 
 def transition_ratios(samples: DataFrame) -> list[float]:
@@ -168,10 +187,10 @@ def with_secrets(found: DataFrame, ratios: list[float], min_ratio: float = MIN_R
 def scan_secrets(docs: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
     """``docs`` with the column ``secrets``, judged by models trained on these documents.
 
-    The texts are searched once; the written copy serves both training and judging.
+    The texts are searched for secrets once; the written copy serves both training and judging.
     """
     found = materialize(with_candidates(docs), "secret_candidates")
-    return with_secrets(found, transition_ratios(labelled_strings(found)), min_ratio)
+    return with_secrets(found, transition_ratios(labelled_strings(found, docs)), min_ratio)
 
 
 def redact(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
@@ -205,7 +224,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of each fixed rule, a digest of their spans, and all spans."""
     docs = read_documents(spark, data_dir)
     candidates = materialize(with_candidates(docs).select("doc_id", "secret_rules", "secret_candidates"), "secret_candidates")
-    found = with_secrets(candidates, transition_ratios(labelled_strings(candidates)))
+    found = with_secrets(candidates, transition_ratios(labelled_strings(candidates, docs)))
     of_kind = lambda kind: F.size(F.filter("secrets", lambda m: m["kind"] == KINDS.index(kind))).cast("bigint")
     by_rule = F.filter("secrets", lambda m: m["kind"] < len(RULES))
     return found.select(
