@@ -48,9 +48,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
         .withColumn("left", F.sum("source_size").over(every) - F.coalesce(F.sum("room").over(before), F.lit(0)))
         .withColumn("weight_left", F.sum("weight").over(by_room.rowsBetween(0, Window.unboundedFollowing)))
         .withColumn("share", F.col("left") / F.col("weight_left"))
+        .withColumn("rank", F.row_number().over(by_room))
     )
     # The first source whose room is enough settles the share for itself and all after it.
-    share = F.min(F.when(F.col("share") * F.col("weight") <= F.col("room"), F.struct(F.col("room") / F.col("weight"), "share"))).over(every)
+    share = F.min(F.when(F.col("share") * F.col("weight") <= F.col("room"), F.struct("rank", "share"))).over(every)
     return ranked.select(
         "source", "source_size", F.least(F.col("room").cast("double"), share["share"] * F.col("weight")).alias("target")
     )
