@@ -1,18 +1,20 @@
 """A class-based n-gram language model: words are grouped into classes, and classes predict each other.
 
-Exchange clustering moves each frequent word to the class where it raises the
-likelihood of the corpus most.  The probability of a word is that of its class
-after the class of the last frequent word before it, times that of the word
-within its class.  All other words form one class of their own, in which counts
-of the whole corpus decide.  Those counts have no bounded size, so rare words of
-the texts are joined to them; frequent ones are looked up in a list of fixed
-length.
+Exchange clustering moves each of the most frequent words to the class where it
+raises the likelihood of the corpus most.  Every other word that is not too rare
+then joins the class that fits its neighbours best.  The probability of a word
+is that of its class after the class of the word before it, times that of the
+word within its class; words that are too rare, or new, share one class.  The
+table of all words has no bounded size, so tasks hold its most frequent words in
+a list of fixed length, and the others are joined to the texts.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,14 @@ from shoplens.sources.checkpoints import materialize
 END = b" "
 #: Most frequent words, whose counts every task holds.
 LISTED_WORDS = 100_000
-#: Most frequent words that get a class, and the number of classes.
+#: Most frequent words, from which exchange clustering makes the classes, and the number of classes.
 CLUSTERED_WORDS = 800
 CLASSES = 32
+#: Occurrences from which any other word joins one of the classes; rarer words have the class REST.
+CLASSED_COUNT = 3
+REST = CLASSES
+#: Stands for the class of a word that is not listed until it is joined.
+OPEN = 255
 SWEEPS = 5
 #: Pseudo-counts with which a class's own transitions are mixed with those of all classes.
 SMOOTHING = 20.0
@@ -123,36 +130,140 @@ def exchange_clusters(follows: np.ndarray, classes: int = CLASSES, sweeps: int =
     return own
 
 
+def fitting_classes(docs: DataFrame, clustered: list[bytes], classes: np.ndarray, follows: np.ndarray) -> DataFrame:
+    """``(word, group)``: the class of every word with CLASSED_COUNT occurrences that is not clustered.
+
+    A word fits a class if the clustered words before and after it are likely
+    neighbours of that class.  Whole numbers make the sums the same in any order.
+    """
+    codes, n = {word: i for i, word in enumerate(clustered)}, len(clustered)
+    member = np.eye(CLASSES)[classes]
+    pairs = member.T @ follows[:, :n] @ member
+    sizes = pairs.sum(axis=0) + 0.5
+    logs = smoothed_logs(pairs)
+    fit = np.rint(1e6 * (logs[:, None, :] + logs.T[None, :, :] - np.log10(sizes))).astype(int).reshape(-1, CLASSES)
+
+    def count(texts: list[str]) -> list[list[list[tuple[str, int, int]]]]:
+        total: Counter[tuple[bytes, int]] = Counter()
+        for text in texts:
+            found = tokens(text)
+            own = np.array([codes.get(word, n) for word in found])
+            near = classes[last_frequent(own, n)] * CLASSES + classes[last_frequent(own[::-1], n)[::-1]]
+            total.update((found[i], k) for i, k in zip(*(a[own == n].tolist() for a in (np.arange(len(own)), near)), strict=True))
+        return [[[(word.decode(), k, m) for (word, k), m in total.items()]] + [[]] * (len(texts) - 1)]
+
+    batches = map_texts(docs, "near array<struct<word:string,near:int,count:bigint>>", count, (), COUNTED_BYTES)
+    names = [f"fit{i}" for i in range(CLASSES)]
+    table = docs.sparkSession.createDataFrame(
+        [(i, *row) for i, row in enumerate(fit.tolist())], "near int, " + ", ".join(f"{name} bigint" for name in names)
+    )
+    sums = batches.select(F.inline("near")).join(F.broadcast(table), "near").groupBy("word").agg(
+        F.sum("count").alias("count"), *(F.sum(F.col("count") * F.col(name)).alias(name) for name in names)
+    )
+    best = F.array_max(F.array(*(F.struct(F.col(name).alias("fit"), F.lit(i).alias("group")) for i, name in enumerate(names))))
+    return sums.where(F.col("count") >= CLASSED_COUNT).select("word", best["group"].alias("group"))
+
+
+def smoothed_logs(pairs: np.ndarray) -> np.ndarray:
+    """Log10 probability of each class after each class, from counts of pairs."""
+    overall = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * len(pairs))
+    return np.log10((pairs + SMOOTHING * overall) / (pairs.sum(axis=1, keepdims=True) + SMOOTHING))
+
+
 @dataclass(frozen=True)
-class ClassModel:
-    """What a task needs to score texts, but for the counts of rare words."""
+class ListedWords:
+    """The most frequent words, which every task holds: their codes, and counts and classes by code."""
 
-    #: Code of each listed word; codes below the number of classed words have a class.
     codes: dict[bytes, int]
     counts: np.ndarray
-    #: Log10 probabilities: of a class or the rest (last column) after a class, and of a word in its class.
+    groups: np.ndarray
+
+    def look_up(self, text: str) -> tuple[bytes, int, float, list[str]]:
+        """The class of each token, how many are listed, the sum of log10 of their counts, and the tokens that are not."""
+        found = tokens(text)
+        codes = np.array([self.codes.get(word, -1) for word in found])
+        listed = codes >= 0
+        groups = np.where(listed, self.groups[codes], OPEN).astype(np.uint8)
+        known = self.counts[codes[listed]]
+        rest = [found[i].decode() for i in np.flatnonzero(~listed)]
+        return groups.tobytes(), int((known > 0).sum()), float(np.log10(known + 0.5).sum()), rest
+
+
+@dataclass(frozen=True)
+class ClassModel:
+    """What scores texts once the classes of their words are known."""
+
+    listed: ListedWords
+    #: Log10 probability of a class after a class, and log10 of the smoothed number of tokens in each class.
     transitions: np.ndarray
-    emissions: np.ndarray
-    classes: np.ndarray
+    sizes: np.ndarray
     train_tokens: int
     distinct: int
-    #: Log10 of the smoothed number of tokens outside the classes.
-    rest: float
 
-    def score(self, text: str) -> tuple[int, int, float, float, list[tuple[str, int]]]:
-        """Tokens, known ones, unigram and model score, taking words that are not listed as unseen; and those words."""
-        found, n = tokens(text), len(self.emissions)
-        codes = np.array([self.codes.get(word, -1) for word in found])
-        counts = np.where(codes >= 0, self.counts[codes], 0)
-        logs = np.log10(counts + 0.5)
-        base = logs.sum() - len(found) * np.log10(self.train_tokens + 0.5 * (self.distinct + 1))
-        classed = (codes >= 0) & (codes < n)
-        group = np.where(classed, self.classes[np.where(classed, codes, 0)], -1)
-        last = last_frequent(np.where(classed, codes, n), n)
-        own = np.where(classed, self.emissions[np.where(classed, codes, 0)], logs - self.rest)
-        unlisted = Counter(word for word, code in zip(found, codes.tolist(), strict=True) if code < 0)
-        score = self.transitions[self.classes[last], group].sum() + own.sum()
-        return len(found), int((counts > 0).sum()), float(base), float(score), [(w.decode(), k) for w, k in unlisted.items()]
+    def score(self, groups: bytes) -> float:
+        """Log10 probability of the text, but for the sum of log10 of its words' counts."""
+        own = np.frombuffer(groups, np.uint8)
+        return float(self.transitions[before(own), own].sum() - self.sizes[own].sum())
+
+
+def before(groups: np.ndarray) -> np.ndarray:
+    """The class before each token; END, the last token, also stands before the first."""
+    return np.roll(groups, 1)
+
+
+def with_groups(docs: DataFrame, listed: ListedWords, words: DataFrame) -> DataFrame:
+    """``(doc_id, groups, n_known, logs)`` for every row of ``docs``.
+
+    ``groups`` has one byte for the class of each token and ``logs`` is the sum
+    of log10 of their counts in ``words``.  Repeated rows repeat: each row gets a
+    number when the listed words are looked up.
+    """
+    fields = "groups binary, n_known bigint, logs double, unlisted array<string>"
+    first = map_texts(docs, fields, lambda texts: list(zip(*map(listed.look_up, texts), strict=True)))
+    first = materialize(first.withColumn("row", F.monotonically_increasing_id()), "model_tokens")
+    more = first.select("row", F.posexplode("unlisted").alias("place", "word")).join(words, "word").groupBy("row").agg(
+        F.collect_list(F.col("place") * 256 + F.col("group")).alias("joined"),
+        F.count("word").alias("known"),
+        F.sum(F.log10(F.col("count") + 0.5)).alias("gain"),
+    )
+
+    @F.pandas_udf("binary")
+    def fill(groups: pd.Series, joined: pd.Series) -> pd.Series:
+        def one(own: bytes, found: np.ndarray | None) -> bytes:
+            filled = np.frombuffer(own, np.uint8).copy()
+            places = np.flatnonzero(filled == OPEN)
+            filled[places] = REST
+            if found is not None:
+                filled[places[found // 256]] = found % 256
+            return filled.tobytes()
+
+        return pd.Series([one(*pair) for pair in zip(groups, joined, strict=True)], dtype=object)
+
+    known, gain = F.coalesce("known", F.lit(0)), F.coalesce("gain", F.lit(0.0))
+    return first.join(more, "row", "left").select(
+        "doc_id",
+        fill("groups", "joined").alias("groups"),
+        (F.col("n_known") + known).alias("n_known"),
+        (F.col("logs") + gain + (F.size("unlisted") - known) * F.log10(F.lit(0.5))).alias("logs"),
+    )
+
+
+def class_pairs(grouped: DataFrame) -> np.ndarray:
+    """How often each class follows each other one, in a table of fixed size."""
+    n = CLASSES + 1
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(n * n, np.int64)
+        for batch in batches:
+            for groups in batch["groups"]:
+                own = np.frombuffer(groups, np.uint8).astype(int)
+                total += np.bincount(before(own) * n + own, minlength=n * n)
+        yield pd.DataFrame({"pair": np.arange(n * n), "count": total})
+
+    sums = grouped.select("groups").mapInPandas(count, "pair int, count bigint").groupBy("pair").agg(F.sum("count").alias("count")).toPandas()
+    pairs = np.zeros(n * n)
+    pairs[sums["pair"].to_numpy(int)] = sums["count"].to_numpy(float)
+    return pairs.reshape(n, n)
 
 
 def frequent_words(counts: DataFrame, most: int = LISTED_WORDS) -> dict[bytes, int]:
@@ -176,57 +287,56 @@ def frequent_words(counts: DataFrame, most: int = LISTED_WORDS) -> dict[bytes, i
 
 
 def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Learns the model from ``docs``; also returns the written counts of all words.
+    """Learns the model from ``docs``; also returns the written table of all words, ``(word, count, group)``.
 
     The driver gets lists and tables of fixed size only.
     """
+    spark = docs.sparkSession
     counts = materialize(word_counts(docs), "word_counts")
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("word").alias("words")).first()
-    listed = frequent_words(counts)
-    clustered = list(listed)[:CLUSTERED_WORDS]
+    frequent = frequent_words(counts)
+    clustered = list(frequent)[:CLUSTERED_WORDS]
     follows = follow_counts(docs, clustered)
     classes = exchange_clusters(follows)
-    member = np.eye(CLASSES)[classes]
-    pairs = member.T @ np.column_stack([follows[:, :-1] @ member, follows[:, -1]])
-    overall = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * (CLASSES + 1))
-    transitions = np.log10((pairs + SMOOTHING * overall) / (pairs.sum(axis=1, keepdims=True) + SMOOTHING))
-    own = np.array([listed[word] for word in clustered]) + 0.5
-    emissions = np.log10(own / (own @ member)[classes])
-    rest_tokens = total.tokens - sum(listed[word] for word in clustered)
-    rest_words = max(0, total.words - len(clustered))
-    model = ClassModel(
-        {word: i for i, word in enumerate(listed)},
-        np.array(list(listed.values())),
-        transitions,
-        emissions,
-        classes,
-        total.tokens,
-        total.words,
-        float(np.log10(rest_tokens + 0.5 * (rest_words + 1))),
+    seeds = spark.createDataFrame([(w.decode(), int(g)) for w, g in zip(clustered, classes, strict=True)], "word string, group int")
+    groups = seeds.unionByName(fitting_classes(docs, clustered, classes, follows))
+    words = counts.join(groups, "word", "left").select("word", "count", F.coalesce("group", F.lit(REST)).alias("group"))
+    words = materialize(words, "word_classes")
+
+    least = min(list(frequent.values())[1:], default=1)
+    top = words.where((F.col("count") >= least) | (F.col("word") == END.decode())).select("word", "group").toPandas()
+    known = {word.encode(): group for word, group in zip(top["word"], top["group"], strict=True)}
+    listed = ListedWords(
+        {word: i for i, word in enumerate(frequent)},
+        np.array(list(frequent.values())),
+        np.array([known.get(word, classes[0]) for word in frequent]),
     )
-    return model, counts
+    # Half a count for each word of a class, and for a new word in REST.
+    sizes, distinct, train_tokens = np.full(CLASSES + 1, 0.5), 0, 0
+    for row in words.groupBy("group").agg(F.sum("count").alias("tokens"), F.count("word").alias("words")).collect():
+        sizes[row.group] = row.tokens + 0.5 * (row.words + (row.group == REST))
+        distinct, train_tokens = distinct + row.words, train_tokens + row.tokens
+    transitions = smoothed_logs(class_pairs(with_groups(docs, listed, words)))
+    return ClassModel(listed, transitions, np.log10(sizes), train_tokens, distinct), words
 
 
-def scored(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
+def scored(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
     """``(doc_id, n_tokens, n_known, base_score, score)`` for every row of ``docs``, both scores in log10.
 
     A null text counts as an empty one, which has the token END alone.
-    Repeated rows repeat: each row gets a number when the first scores are written.
     """
-    fields = "n_tokens bigint, n_known bigint, base_score double, score double, unlisted array<struct<word:string,n:bigint>>"
-    first = map_texts(docs, fields, lambda texts: list(zip(*map(model.score, texts), strict=True)))
-    first = materialize(first.withColumn("row", F.monotonically_increasing_id()), "model_scores")
-    # An unlisted word was scored with a count of 0; the corpus may have it all the same.
-    more = first.select("row", F.inline("unlisted")).join(counts, "word")
-    gain = F.col("n") * (F.log10(F.col("count") + 0.5) - F.log10(F.lit(0.5)))
-    more = more.groupBy("row").agg(F.sum("n").alias("known"), F.sum(gain).alias("gain"))
-    gained = F.coalesce("gain", F.lit(0.0))
-    return first.drop("unlisted").join(more, "row", "left").select(
+
+    @F.pandas_udf("double")
+    def score(groups: pd.Series) -> pd.Series:
+        return groups.map(model.score).astype(float)
+
+    n_tokens = F.octet_length("groups").cast("bigint")
+    each = float(np.log10(model.train_tokens + 0.5 * (model.distinct + 1)))
+    return with_groups(docs, model.listed, words).select(
         "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + gained).alias("base_score"),
-        (F.col("score") + gained).alias("score"),
+        n_tokens.alias("n_tokens"),
+        "n_known",
+        (F.col("logs") - n_tokens * F.lit(each)).alias("base_score"),
+        (F.col("logs") + score("groups")).alias("score"),
     )
 
 
@@ -234,7 +344,7 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a unigram and the class model; fold 1 is held out of both."""
     docs = read_documents(spark, data_dir)
     held_out = doc_id_remainder(FOLDS) == 1
-    model, counts = train(docs.where(~held_out))
-    return scored(docs, model, counts).select(
+    model, words = train(docs.where(~held_out))
+    return scored(docs, model, words).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
     )
