@@ -42,9 +42,17 @@ def decode_posts(
     ``malformed``.
     ``keep_body`` also passes the raw ``body`` through, for jobs that re-emit it.
     """
-    # As the only element of an array, a body with text after its object is an error.
-    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), _POST_SCHEMA, _STRICT_JSON)
-    parsed = F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    # The parser stops after the first value.  So the body is read as the first of two elements of an array,
+    # and the second one, which holds a hash of the body, shows that nothing stood between them.
+    mark = F.xxhash64("body").cast("string")
+    pair = F.concat(F.lit("["), "body", F.lit(',{"type":"'), mark, F.lit('"}]'))
+    listed = F.from_json(pair, _POST_SCHEMA, _STRICT_JSON)
+
+    def whole_object(found: Column) -> Column:
+        alone = (F.size(found) == 2) & (F.get(found, F.lit(1))["type"] == mark)
+        return F.when(alone, F.get(found, F.lit(0)))
+
+    parsed = F.transform(F.array(listed), whole_object)
     body = ["body"] if keep_body else []
     # The parse sits in a one-row generator so that filters on its fields
     # stay above it: pushed below a plain projection, each filter would

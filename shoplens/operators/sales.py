@@ -6,7 +6,7 @@ profile is the one known at the later of the two commits: the user image
 with the highest ``seq`` committed no later than that.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.defaults import AGE_AS_OF, ORDER_LINE_JOIN_SECONDS
@@ -52,35 +52,28 @@ def enrich_with_profile(sales: DataFrame, users: DataFrame, as_of=AGE_AS_OF) ->
     """Adds the buyer's profile as known at ``profile_at``.
 
     ``users`` are user images (``id, seq, pos, executed_at`` and the kept
-    fields).  Every sale row meets the images of its buyer committed no
-    later than ``profile_at`` and keeps the one with the highest
-    ``(seq, pos)``; a buyer has few images, so the fan-out is small and the
-    per-line ``max_by`` combines map-side.  A buyer with no such image keeps
-    the row with ``user_known`` false, NULL gender and level and age 0.
+    fields).  Sales and images of a buyer are merged in order of their commits,
+    and every sale takes the image with the highest ``(seq, pos)`` so far: one
+    pass, however many sales and images a buyer has.  A buyer with no such
+    image keeps the row with ``user_known`` false, NULL gender and level and
+    age 0.
     """
-    u = users.select(
-        F.col("id").alias("profile_user_id"),
-        F.col("seq").alias("profile_seq"),
-        F.col("pos").alias("profile_pos"),
-        F.col("executed_at").alias("profile_committed_at"),
-        "user_level",
-        "birthday",
-        "gender",
+    image = F.struct("seq", "pos", "gender", "user_level", "birthday")
+    changes = users.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("buyer"), F.col("executed_at").alias("at"), image.alias("image")
     )
-    cond = (F.col("user_id") == F.col("profile_user_id")) & (F.col("profile_committed_at") <= F.col("profile_at"))
-    candidates = sales.join(u, cond, "left")
-    sale_cols = [c for c in sales.columns if c != "order_detail_id"]
-    best = candidates.groupBy("order_detail_id").agg(
-        F.first(F.struct(*sale_cols)).alias("sale"),
-        F.max_by(
-            F.struct("gender", "user_level", "birthday", F.lit(True).alias("known")),
-            F.when(F.col("profile_seq").isNotNull(), F.struct("profile_seq", "profile_pos")),
-        ).alias("profile"),
+    # Sales without a buyer have nothing to wait for, so they are spread by their own ids.
+    alone = F.when(F.col("user_id").isNull(), F.col("order_detail_id"))
+    asked = sales.select(
+        F.col("user_id").alias("buyer"), F.col("profile_at").alias("at"), alone.alias("alone"), F.struct(*sales.columns).alias("sale")
     )
-    known = F.coalesce(F.col("profile.known"), F.lit(False))
+    merged = changes.unionByName(asked, allowMissingColumns=True)
+    # Rows of one time are taken together, so an image committed with the sale counts.
+    until_now = Window.partitionBy("buyer", "alone").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    best = merged.withColumn("profile", F.max("image").over(until_now)).where(F.col("sale").isNotNull())
+    known = F.col("profile").isNotNull()
     age = F.when(known, F.coalesce(age_years(F.col("profile.birthday"), as_of), F.lit(0))).otherwise(F.lit(0))
     return best.select(
-        "order_detail_id",
         "sale.*",
         F.col("profile.gender").alias("user_gender"),
         age.cast("int").alias("user_age"),

@@ -27,7 +27,9 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
         return spark.read.schema(full).option("basePath", table).parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

@@ -2,7 +2,8 @@
 
 Every ``start_*`` function starts a query and returns its
 ``StreamingQuery``; every ``read_*`` function resolves the table a query
-writes.  ``trigger`` is a processing-time interval such as ``"10 seconds"``
+writes.  A ``source`` is the path of a feed's files or any streaming DataFrame
+with the feed's columns.  ``trigger`` is a processing-time interval such as ``"10 seconds"``
 or ``"available_now"`` to process what is there and stop.
 """
 
@@ -53,7 +54,7 @@ ROUTED_SCHEMA = T.StructType(
 )
 
 
-def start_log_router(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: str = "10 seconds",
+def start_log_router(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, trigger: str = "10 seconds",
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stamps and routes every post: ``<out>/topics`` by topic, ``<out>/archive`` by day, ``<out>/quarantine``."""
 
@@ -85,7 +86,7 @@ DAU_TABLE_SCHEMA = T.StructType(
 )
 
 
-def start_dau_stream(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: str = "10 seconds",
+def start_dau_stream(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str, trigger: str = "10 seconds",
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keeps the daily active device table current.
 
@@ -113,7 +114,7 @@ def start_dau_stream(spark: SparkSession, source: str, table: str, checkpoint: s
     return _start(observed, handle, checkpoint, trigger, "dau")
 
 
-def start_first_batch_wins_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+def start_first_batch_wins_stream(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
                                   trigger: str = "10 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Device-days kept the way a job without cross-batch ordering keeps them: first batch wins.
 
@@ -158,7 +159,7 @@ ORDER_TABLE_SCHEMA = T.StructType(
 )
 
 
-def start_orders_stream(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: str = "10 seconds",
+def start_orders_stream(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str, trigger: str = "10 seconds",
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keeps the order table current from the change log; unparseable orders also go to quarantine."""
 
@@ -197,7 +198,7 @@ USER_VERSION_SCHEMA = T.StructType(
 )
 
 
-def start_users_stream(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: str = "5 seconds",
+def start_users_stream(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str, trigger: str = "5 seconds",
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keeps every version of every user profile (kept fields only); the dimension resolves the latest."""
 
@@ -255,7 +256,7 @@ _DAY_MS = 86_400_000
 CLOSING_BATCH = -1
 
 
-def start_alert_stream(spark: SparkSession, source: str, table: str, checkpoint: str, watermark: str = "10 minutes",
+def start_alert_stream(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str, watermark: str = "10 minutes",
                        trigger: str = "10 seconds", window_s: int = ALERT_WINDOW_SECONDS,
                        slide_s: int = ALERT_SLIDE_SECONDS, min_claimants: int = ALERT_MIN_CLAIMANTS,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -270,13 +271,16 @@ def start_alert_stream(spark: SparkSession, source: str, table: str, checkpoint:
     one, from the panes just written plus the recent ones read back, and
     writes their documents keyed by ``(dt, alert_id)``.  The rule runs on the
     panes' flags first; arrays are built only for the latest alerting window
-    of each device and minute.  Events later than the
-    watermark are dropped.
+    of each device and minute.  An event counts as long as one of its windows is
+    open, that is, until the watermark passes the end of the last one; panes therefore
+    stay open for a window's length longer than the watermark alone would keep them.
     """
     AL._check(window_s, slide_s)
     slide_ms, window_ms = slide_s * 1000, window_s * 1000
     ev = AL.alert_events(decode_posts(read_stream(spark, source, "app_log", max_files_per_trigger)))
-    ev = ev.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", watermark)
+    ev = ev.withColumn("event_time", F.timestamp_millis("ts")).withWatermark(
+        "event_time", f"{watermark} {window_s - slide_s} seconds"
+    )
     panes = ev.groupBy(F.window("event_time", f"{slide_s} seconds"), "mid", "uid").agg(*AL.window_row_aggregates())
     panes = panes.select(F.unix_millis("window.start").alias("pane"), "mid", "uid", "coupon", "click", "acts", "items")
     pane_table, progress_table = f"{table}_panes", f"{table}_progress"
@@ -313,18 +317,19 @@ def start_alert_stream(spark: SparkSession, source: str, table: str, checkpoint:
     return _start(panes, handle, checkpoint, trigger, "coupon_alerts")
 
 
-def close_open_windows(spark: SparkSession, source: str, table: str, query: StreamingQuery,
+def close_open_windows(spark: SparkSession, source: str | DataFrame, table: str, query: StreamingQuery,
                        window_s: int = ALERT_WINDOW_SECONDS, slide_s: int = ALERT_SLIDE_SECONDS,
                        min_claimants: int = ALERT_MIN_CLAIMANTS) -> None:
     """After a stream has stopped, writes the documents of the windows it had not yet completed.
 
     Those are the windows ending after the last completed point; only the
     events of one window length before that point are read (a pushed-down
-    time filter), so the step stays small.
+    time filter), so the step stays small.  ``source`` is the log as a table: its
+    path or a DataFrame.
     """
     progress = read_batches(spark, f"{table}_progress", PROGRESS_SCHEMA).agg(F.max("complete_to")).first()[0]
     done_ms = progress if progress is not None else -(2**62)
-    log = spark.read.schema(APP_LOG_SCHEMA).parquet(source)
+    log = source if isinstance(source, DataFrame) else spark.read.schema(APP_LOG_SCHEMA).parquet(source)
     if progress is not None:
         since = dt.datetime.fromtimestamp((done_ms - window_s * 1000) / 1000, dt.timezone.utc)
         log = log.where(F.col("received_at") >= F.lit(since))
@@ -364,7 +369,7 @@ SALE_IMAGE_SCHEMA = T.StructType(
 )
 
 
-def start_sale_detail_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+def start_sale_detail_stream(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
                              lateness: str = "60 seconds", trigger: str = "5 seconds",
                              within_seconds: int = ORDER_LINE_JOIN_SECONDS,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:

@@ -8,6 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
+from shoplens.operators.sales import enrich_with_profile
 from shoplens.plans import alerts, orders
 from shoplens.plans.activity import dau_table_load
 from shoplens.streaming import jobs
@@ -200,3 +203,36 @@ def test_catch_up_equals_batch_on_odd_rows(spark, stream, batch):
     folder = data_dir("odd")
     got = stream(spark, folder)
     same(got, batch(spark, folder).select(*got.columns))
+
+
+def test_late_claims_count_while_a_window_is_open(spark, work):
+    """Made-up claims: three accounts of one device, the third one arriving when its first windows have closed."""
+    start = dt.datetime(2026, 3, 5, tzinfo=dt.UTC)
+    schema = pq.read_schema(f"{data_dir(FOLDER)}/app_log.parquet")
+
+    def post(offset, second, uid, evid="coupon", mid="d"):
+        body = f'{{"type":"event","mid":"{mid}","uid":"{uid}","evid":"{evid}","itemid":7}}'
+        return {"log_offset": offset, "received_at": start + dt.timedelta(seconds=second), "logger_host": "h", "body": body}
+
+    batches = [[post(1, 200, "a"), post(2, 202, "b"), post(3, 311, "z", mid="other")], [post(4, 205, "c")], [post(5, 5000, "z", mid="other")]]
+    write_files(f"{work}/src", [pa.Table.from_pylist(rows, schema=schema) for rows in batches])
+    write_files(f"{work}/whole/app_log.parquet", [pa.Table.from_pylist(sum(batches, []), schema=schema)])
+    q = PL.start_alert_stream(spark, f"{work}/src", f"{work}/t", f"{work}/cp", watermark="60 seconds",
+                              trigger=PL.AVAILABLE_NOW, max_files_per_trigger=1)
+    q.awaitTermination()
+    PL.close_open_windows(spark, f"{work}/src", f"{work}/t", q)
+    expected = alerts.coupon_alert_index(spark, f"{work}/whole")
+    assert expected.count() == 6
+    same(PL.read_alert_documents(spark, f"{work}/t"), expected)
+
+
+def test_a_buyer_with_many_sales_and_versions(spark):
+    at = lambda n: F.timestamp_seconds(F.col("id") * n)
+    sales = spark.range(100_000).select(F.col("id").cast("string").alias("order_detail_id"), F.lit("1").alias("user_id"), at(1).alias("profile_at"))
+    versions = spark.range(1000).select(
+        F.lit("1").alias("id"), at(100).alias("executed_at"), F.col("id").alias("seq"), F.lit(0).alias("pos"),
+        F.lit("M").alias("gender"), F.col("id").cast("string").alias("user_level"), F.lit("1990-01-01").alias("birthday"),
+    )
+    found = enrich_with_profile(sales, versions)
+    assert found.count() == 100_000
+    assert found.where(F.col("user_level").cast("int") != F.floor(F.col("order_detail_id").cast("int") / 100)).count() == 0

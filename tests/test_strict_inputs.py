@@ -22,6 +22,9 @@ NOW = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
         ('{"type":"startup"} trailing', False),
         ('{"type":"startup"}}', False),
         ('{"type":"startup"},{"type":"event"}', False),
+        ('{"type":"startup"}]', False),
+        ('{"type":"startup"}] x', False),
+        ('{"type":"startup"},{"type":"1"}]', False),
         ("{'type':'startup'}", False),
         ('{"type":NaN}', False),
         ("[1]", False),
