@@ -10,6 +10,7 @@ processing-time trigger instead.
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources.checkpoints import work_path
+from shoplens.streaming import dashboard, replica
 from shoplens.streaming import pipelines as PL
 from shoplens.streaming.sources import feed_path
 
@@ -80,3 +81,21 @@ def first_batch_wins_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(PL.start_first_batch_wins_stream(spark, feed_path(data_dir, "app_log"), f"{root}/table", f"{root}/checkpoint",
                                           trigger=PL.AVAILABLE_NOW))
     return PL.read_first_batch_wins(spark, f"{root}/table")
+
+
+def realtime_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour's running totals against the day before, from tables that two streams keep current."""
+    root = work_path(spark, "realtime_dashboard")
+    _run(PL.start_dau_stream(spark, feed_path(data_dir, "app_log"), f"{root}/dau", f"{root}/dau_checkpoint",
+                             trigger=PL.AVAILABLE_NOW))
+    _run(dashboard.start_daily_orders(spark, feed_path(data_dir, "binlog"), f"{root}/orders", f"{root}/orders_checkpoint",
+                                      trigger=PL.AVAILABLE_NOW))
+    return dashboard.read_dashboard(spark, f"{root}/dau", f"{root}/orders")
+
+
+def shop_table_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rows of every table of the shop database, from a copy that the change log keeps current."""
+    root = work_path(spark, "shop_table_mirror")
+    _run(replica.start_table_mirror(spark, feed_path(data_dir, "binlog"), f"{root}/mirror", f"{root}/checkpoint",
+                                    trigger=PL.AVAILABLE_NOW))
+    return replica.read_mirror(spark, f"{root}/mirror")

@@ -35,7 +35,8 @@ from shoplens.streaming.sources import read_stream
 AVAILABLE_NOW = "available_now"
 
 
-def _start(df: DataFrame, handler, checkpoint: str, trigger: str, name: str, mode: str = "append") -> StreamingQuery:
+def start_batches(df: DataFrame, handler, checkpoint: str, trigger: str, name: str, mode: str = "append") -> StreamingQuery:
+    """Starts a query that hands every micro-batch of ``df`` with its number to ``handler``."""
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW else writer.trigger(processingTime=trigger)
@@ -68,7 +69,7 @@ def start_log_router(spark: SparkSession, source: str | DataFrame, out: str, che
         write_batch(Q.rejected_posts(posts), f"{out}/quarantine", batch_id)
         posts.unpersist()
 
-    return _start(read_stream(spark, source, "app_log", max_files_per_trigger), handle, checkpoint, trigger, "log_router")
+    return start_batches(read_stream(spark, source, "app_log", max_files_per_trigger), handle, checkpoint, trigger, "log_router")
 
 
 def read_topic(spark: SparkSession, out: str, topic: str) -> DataFrame:
@@ -111,7 +112,7 @@ def start_dau_stream(spark: SparkSession, source: str | DataFrame, table: str, c
         write_batch(Q.rejected_posts(batch), f"{table}_quarantine", batch_id)
         batch.unpersist()
 
-    return _start(observed, handle, checkpoint, trigger, "dau")
+    return start_batches(observed, handle, checkpoint, trigger, "dau")
 
 
 def start_first_batch_wins_stream(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
@@ -129,7 +130,7 @@ def start_first_batch_wins_stream(spark: SparkSession, source: str | DataFrame,
         seen = read_batches(spark, table, DAU_TABLE_SCHEMA).where(F.col("batch_id") < F.lit(batch_id))
         write_batch(drop_seen(firsts, seen), table, batch_id, ["log_date"])
 
-    return _start(read_stream(spark, source, "app_log", max_files_per_trigger), handle, checkpoint, trigger,
+    return start_batches(read_stream(spark, source, "app_log", max_files_per_trigger), handle, checkpoint, trigger,
                   "first_batch_wins")
 
 
@@ -170,7 +171,7 @@ def start_orders_stream(spark: SparkSession, source: str | DataFrame, table: str
         write_batch(Q.rejected_orders(batch), f"{table}_quarantine", batch_id)
         batch.unpersist()
 
-    return _start(read_stream(spark, source, "binlog", max_files_per_trigger), handle, checkpoint, trigger, "orders")
+    return start_batches(read_stream(spark, source, "binlog", max_files_per_trigger), handle, checkpoint, trigger, "orders")
 
 
 def read_orders_table(spark: SparkSession, table: str) -> DataFrame:
@@ -205,7 +206,7 @@ def start_users_stream(spark: SparkSession, source: str | DataFrame, table: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(C.user_images(batch).select(*USER_VERSION_SCHEMA.fieldNames()), table, batch_id)
 
-    return _start(read_stream(spark, source, "binlog", max_files_per_trigger), handle, checkpoint, trigger, "users")
+    return start_batches(read_stream(spark, source, "binlog", max_files_per_trigger), handle, checkpoint, trigger, "users")
 
 
 def read_user_versions(spark: SparkSession, table: str) -> DataFrame:
@@ -314,7 +315,7 @@ def start_alert_stream(spark: SparkSession, source: str | DataFrame, table: str,
         docs = AL.throttled_documents(cand, window_s, slide_s, min_claimants, windows_from=lambda w: w.where(in_batch))
         write_batch(docs.select(*ALERT_DOC_SCHEMA.fieldNames()), table, batch_id, ["dt"])
 
-    return _start(panes, handle, checkpoint, trigger, "coupon_alerts")
+    return start_batches(panes, handle, checkpoint, trigger, "coupon_alerts")
 
 
 def close_open_windows(spark: SparkSession, source: str | DataFrame, table: str, query: StreamingQuery,
@@ -425,7 +426,7 @@ def start_sale_detail_stream(spark: SparkSession, source: str | DataFrame, table
         write_batch(batch.where(~is_pair).select(*SALE_IMAGE_SCHEMA.fieldNames()), f"{table}/images", batch_id)
         batch.unpersist()
 
-    return _start(rows, handle, checkpoint, trigger, "sale_details")
+    return start_batches(rows, handle, checkpoint, trigger, "sale_details")
 
 
 def read_sale_details(spark: SparkSession, table: str, users_table: str, day=None, as_of=AGE_AS_OF) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.plans import activity, alerts, dashboard, logs, orders, search, staff
+from shoplens.plans import activity, alerts, customers, dashboard, logs, orders, search, staff
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -47,6 +47,11 @@ CASES = {
     "union_indexes": (staff.union_indexes, staff.UNION_INDEXES_SQL),
     "coupon_claimants": (alerts.coupon_claimants, alerts.COUPON_CLAIMANTS_SQL),
     "match_text": (search.match_text, search.MATCH_TEXT_SQL),
+    "user_profile_history": (customers.user_profile_history, customers.USER_PROFILE_HISTORY_SQL),
+    "app_sessions": (customers.app_sessions, customers.APP_SESSIONS_SQL),
+    "purchase_funnel": (customers.purchase_funnel, customers.PURCHASE_FUNNEL_SQL),
+    "items_bought_together": (customers.items_bought_together, customers.ITEMS_BOUGHT_TOGETHER_SQL),
+    "payment_reconciliation": (customers.payment_reconciliation, customers.PAYMENT_RECONCILIATION_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]

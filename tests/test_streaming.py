@@ -227,10 +227,11 @@ def test_late_claims_count_while_a_window_is_open(spark, work):
 
 
 def test_a_buyer_with_many_sales_and_versions(spark):
-    at = lambda n: F.timestamp_seconds(F.col("id") * n)
-    sales = spark.range(100_000).select(F.col("id").cast("string").alias("order_detail_id"), F.lit("1").alias("user_id"), at(1).alias("profile_at"))
+    sales = spark.range(100_000).select(
+        F.col("id").cast("string").alias("order_detail_id"), F.lit("1").alias("user_id"), F.timestamp_seconds("id").alias("profile_at")
+    )
     versions = spark.range(1000).select(
-        F.lit("1").alias("id"), at(100).alias("executed_at"), F.col("id").alias("seq"), F.lit(0).alias("pos"),
+        F.lit("1").alias("id"), F.timestamp_seconds(F.col("id") * 100).alias("executed_at"), F.col("id").alias("seq"), F.lit(0).alias("pos"),
         F.lit("M").alias("gender"), F.col("id").cast("string").alias("user_level"), F.lit("1990-01-01").alias("birthday"),
     )
     found = enrich_with_profile(sales, versions)
