@@ -1,12 +1,14 @@
 """BPE encoding that reuses the encoding of text chunks shared by many documents.
 
 Texts are cut where a rolling hash of the last few bytes has a given pattern, so
-equal passages give equal chunks wherever they stand.  A chunk is encoded once
-and its ids are reused.  A cut may fall inside a word; around each cut the text
-is therefore encoded again from the white space before it to the white space
-after it.  The vocabularies meant here never let a token span white space, so
-both ends of that stretch agree with the encoding of the whole text, and so does
-the result.
+equal passages give equal chunks wherever they stand.  A chunk is encoded once in
+each Python worker and its ids are reused.  A cut may fall inside a word, which
+would spoil the ids on both sides; so the text around each cut, from the white
+space before it to the white space after it, is encoded on its own.  The
+vocabularies meant here never let a token span white space, so both ends of that
+stretch agree with the encoding of the whole text, and so does the result.  For the same
+reason a new chunk is put together from the words that are known, and only the
+others are encoded.
 """
 
 import os
@@ -23,8 +25,8 @@ from shoplens.llm.rolling import rolling_hash
 VOCABULARY = "word_bpe_49k.json"
 #: A cut every 512 bytes on average.
 CUT_BITS = 9
-#: A Python worker starts afresh beyond so many known words, and so many bytes of known chunks.
-KNOWN_WORDS = 150_000
+#: Beyond so many known words, and so many bytes of known chunks, a Python worker forgets all but the latest.
+KNOWN_WORDS = 400_000
 KNOWN_CHUNK_BYTES = 4_000_000
 #: Ids of a text take many times its room while they are handled, so few texts are taken at a time.
 CALL_BYTES = 500_000
@@ -51,26 +53,41 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.special = [token.content.encode() for token in special.values()]
+        self.separator = next(iter(special), None)
         # Ids are kept as packed 32-bit numbers.
         self.chunks: dict[bytes, bytes] = {}
         self.chunk_bytes = 0
         self.words: dict[bytes, bytes] = {}
 
+    def learn(self, words: list[bytes]) -> None:
+        """Encodes new words: all in one text, with a special token between them, but for those that contain one."""
+        alone = [word for word in words if self.separator is None or any(token in word for token in self.special)]
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in alone], add_special_tokens=False)
+        self.words.update((word, np.array(e.ids, np.int32).tobytes()) for word, e in zip(alone, encoded, strict=True))
+        joined = [word for word in words if word not in self.words]
+        if joined:
+            text = self.tokenizer.id_to_token(self.separator).join([word.decode() for word in joined])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+            ends = [*np.flatnonzero(ids == self.separator).tolist(), len(ids)]
+            packed, size = ids.tobytes(), ids.itemsize
+            starts = [0, *(end + 1 for end in ends[:-1])]
+            self.words.update((word, packed[a * size : b * size]) for word, a, b in zip(joined, starts, ends, strict=True))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without added special tokens."""
         parts = [stretches(text.encode()) for text in texts]
         new = {part: part.split() for split in parts for part in split if part not in self.chunks}
-        unknown = list({word for split in new.values() for word in split if word not in self.words})
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in unknown], add_special_tokens=False)
-        self.words.update((word, np.array(e.ids, np.int32).tobytes()) for word, e in zip(unknown, encoded, strict=True))
-        for part, split in new.items():
-            self.chunks[part] = b"".join([self.words[word] for word in split])
+        self.learn(list({word for split in new.values() for word in split if word not in self.words}))
+        made = {part: b"".join([self.words[word] for word in split]) for part, split in new.items()}
+        self.chunks.update(made)
         ids = [np.frombuffer(b"".join([self.chunks[part] for part in split]), np.int32) for split in parts]
         self.chunk_bytes += sum(map(len, new))
         if self.chunk_bytes > KNOWN_CHUNK_BYTES:
-            self.chunks, self.chunk_bytes = {}, 0
+            self.chunks, self.chunk_bytes = made, sum(map(len, made))
         if len(self.words) > KNOWN_WORDS:
-            self.words = {}
+            self.words = {word: self.words[word] for split in new.values() for word in split}
         return ids
 
 
