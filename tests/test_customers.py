@@ -58,7 +58,7 @@ def test_suggestions_are_open_items(spark):
 
 def test_suggestions_follow_what_goes_together(spark, tmp_path):
     """Made-up accounts of two tastes, with one item that everybody uses."""
-    rows = [(f"{taste}{i}", f"{taste}-{item}", 1) for taste in "ab" for i in range(60) for item in range(8) if (i + item) % 4]
+    rows = [(f"{taste}{i}", f"{taste}-{item}", 1) for taste in "ab" for i in range(240) for item in range(8) if (i + item) % 4]
     rows += [(uid, "all", 1) for uid in {r[0] for r in rows}]
     use = spark.createDataFrame(rows, "uid string, itemid string, uses long")
     model = items.fit_suggestions(use, str(tmp_path / "model"))
@@ -66,7 +66,7 @@ def test_suggestions_follow_what_goes_together(spark, tmp_path):
     assert all(row.uid[0] == row.itemid[0] for row in top)
     later = use.select("uid", F.concat(F.substring("uid", 1, 1), F.lit("-0")).alias("itemid"), F.lit(1).alias("uses")).distinct()
     quality = items.suggestion_hits(items.suggest(use, model, k=2), use, model, later).first()
-    assert quality.accounts == 30 and quality.suggested_share == 1.0
+    assert quality.accounts == 120 and quality.suggested_share == 1.0
 
 
 def test_suggestions_serve_about_as_well_as_popular_items(spark):
