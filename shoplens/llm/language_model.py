@@ -38,7 +38,7 @@ SWEEPS = 5
 SMOOTHING = 20.0
 FOLDS = 5
 #: Text whose words a task sums up before they are shuffled.
-COUNTED_BYTES = 8_000_000
+COUNTED_BYTES = 4_000_000
 
 
 def tokens(text: str) -> list[bytes]:
@@ -130,9 +130,13 @@ def exchange_clusters(follows: np.ndarray, classes: int = CLASSES, sweeps: int =
     return own
 
 
-def fitting_classes(docs: DataFrame, clustered: list[bytes], classes: np.ndarray, follows: np.ndarray) -> DataFrame:
+def fitting_classes(
+    docs: DataFrame, counts: DataFrame, clustered: list[bytes], classes: np.ndarray, follows: np.ndarray
+) -> DataFrame:
     """``(word, group)``: the class of every word with CLASSED_COUNT occurrences that is not clustered.
 
+    ``counts`` are the ``word_counts`` of ``docs``.
+
     A word fits a class if the clustered words before and after it are likely
     neighbours of that class.  Whole numbers make the sums the same in any order.
     """
@@ -157,11 +161,14 @@ def fitting_classes(docs: DataFrame, clustered: list[bytes], classes: np.ndarray
     table = docs.sparkSession.createDataFrame(
         [(i, *row) for i, row in enumerate(fit.tolist())], "near int, " + ", ".join(f"{name} bigint" for name in names)
     )
-    sums = batches.select(F.inline("near")).join(F.broadcast(table), "near").groupBy("word").agg(
-        F.sum("count").alias("count"), *(F.sum(F.col("count") * F.col(name)).alias(name) for name in names)
+    # Counts are shuffled narrow; only then, and for words that are not too rare, do they become one sum per class.
+    near = batches.select(F.inline("near")).repartition("word")
+    known = counts.where(F.col("count") >= CLASSED_COUNT).select("word")
+    sums = near.join(known, "word", "left_semi").join(F.broadcast(table), "near").groupBy("word").agg(
+        *(F.sum(F.col("count") * F.col(name)).alias(name) for name in names)
     )
     best = F.array_max(F.array(*(F.struct(F.col(name).alias("fit"), F.lit(i).alias("group")) for i, name in enumerate(names))))
-    return sums.where(F.col("count") >= CLASSED_COUNT).select("word", best["group"].alias("group"))
+    return sums.select("word", best["group"].alias("group"))
 
 
 def smoothed_logs(pairs: np.ndarray) -> np.ndarray:
@@ -222,7 +229,7 @@ def with_groups(docs: DataFrame, listed: ListedWords, words: DataFrame) -> DataF
     first = map_texts(docs, fields, lambda texts: list(zip(*map(listed.look_up, texts), strict=True)))
     first = materialize(first.withColumn("row", F.monotonically_increasing_id()), "model_tokens")
     more = first.select("row", F.posexplode("unlisted").alias("place", "word")).join(words, "word").groupBy("row").agg(
-        F.collect_list(F.col("place") * 256 + F.col("group")).alias("joined"),
+        F.collect_list(F.col("place").cast("bigint") * 256 + F.col("group")).alias("joined"),
         F.count("word").alias("known"),
         F.sum(F.log10(F.col("count") + 0.5)).alias("gain"),
     )
@@ -286,11 +293,20 @@ def frequent_words(counts: DataFrame, most: int = LISTED_WORDS) -> dict[bytes, i
     return {END: listed.pop(END, 0)} | listed
 
 
-def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Learns the model from ``docs``; also returns the written table of all words, ``(word, count, group)``.
+@dataclass(frozen=True)
+class Vocabulary:
+    """All words of a corpus: the written table ``(word, count, group)``, its most frequent ones, and totals over it."""
 
-    The driver gets lists and tables of fixed size only.
-    """
+    words: DataFrame
+    listed: ListedWords
+    #: Log10 of the smoothed number of tokens in each class.
+    sizes: np.ndarray
+    train_tokens: int
+    distinct: int
+
+
+def learn_words(docs: DataFrame) -> Vocabulary:
+    """Counts the words of ``docs`` and groups them into classes; the driver gets lists and tables of fixed size only."""
     spark = docs.sparkSession
     counts = materialize(word_counts(docs), "word_counts")
     frequent = frequent_words(counts)
@@ -298,7 +314,7 @@ def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     follows = follow_counts(docs, clustered)
     classes = exchange_clusters(follows)
     seeds = spark.createDataFrame([(w.decode(), int(g)) for w, g in zip(clustered, classes, strict=True)], "word string, group int")
-    groups = seeds.unionByName(fitting_classes(docs, clustered, classes, follows))
+    groups = seeds.unionByName(fitting_classes(docs, counts, clustered, classes, follows))
     words = counts.join(groups, "word", "left").select("word", "count", F.coalesce("group", F.lit(REST)).alias("group"))
     words = materialize(words, "word_classes")
 
@@ -315,8 +331,19 @@ def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     for row in words.groupBy("group").agg(F.sum("count").alias("tokens"), F.count("word").alias("words")).collect():
         sizes[row.group] = row.tokens + 0.5 * (row.words + (row.group == REST))
         distinct, train_tokens = distinct + row.words, train_tokens + row.tokens
-    transitions = smoothed_logs(class_pairs(with_groups(docs, listed, words)))
-    return ClassModel(listed, transitions, np.log10(sizes), train_tokens, distinct), words
+    return Vocabulary(words, listed, np.log10(sizes), train_tokens, distinct)
+
+
+def fit_transitions(vocabulary: Vocabulary, grouped: DataFrame) -> ClassModel:
+    """The model of the texts whose words ``grouped`` (from ``with_groups``) replaces by classes."""
+    v = vocabulary
+    return ClassModel(v.listed, smoothed_logs(class_pairs(grouped)), v.sizes, v.train_tokens, v.distinct)
+
+
+def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """Learns the model from ``docs``; also returns the written table of all words, ``(word, count, group)``."""
+    vocabulary = learn_words(docs)
+    return fit_transitions(vocabulary, with_groups(docs, vocabulary.listed, vocabulary.words)), vocabulary.words
 
 
 def scored(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
@@ -324,6 +351,11 @@ def scored(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
 
     A null text counts as an empty one, which has the token END alone.
     """
+    return score_groups(with_groups(docs, model.listed, words), model)
+
+
+def score_groups(grouped: DataFrame, model: ClassModel) -> DataFrame:
+    """As ``scored``, for texts whose words are replaced by classes already."""
 
     @F.pandas_udf("double")
     def score(groups: pd.Series) -> pd.Series:
@@ -331,7 +363,7 @@ def scored(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
 
     n_tokens = F.octet_length("groups").cast("bigint")
     each = float(np.log10(model.train_tokens + 0.5 * (model.distinct + 1)))
-    return with_groups(docs, model.listed, words).select(
+    return grouped.select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         "n_known",
@@ -344,7 +376,10 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a unigram and the class model; fold 1 is held out of both."""
     docs = read_documents(spark, data_dir)
     held_out = doc_id_remainder(FOLDS) == 1
-    model, words = train(docs.where(~held_out))
-    return scored(docs, model, words).select(
+    vocabulary = learn_words(docs.where(~held_out))
+    # Both the transitions and the scores need the classes of all words, so they are looked up once.
+    grouped = materialize(with_groups(docs, vocabulary.listed, vocabulary.words), "grouped_words")
+    model = fit_transitions(vocabulary, grouped.where(~held_out))
+    return score_groups(grouped, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
     )
