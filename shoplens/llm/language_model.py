@@ -38,7 +38,7 @@ SWEEPS = 5
 SMOOTHING = 20.0
 FOLDS = 5
 #: Text whose words a task sums up before they are shuffled.
-COUNTED_BYTES = 4_000_000
+COUNTED_BYTES = 1_500_000
 
 
 def tokens(text: str) -> list[bytes]:
