@@ -25,7 +25,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts a mask in place of every secret; no document is dropped."""
-    found = secrets.scan_secrets(docs.select(F.struct(*docs.columns).alias("doc"), "doc.text"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    found = secrets.scan_secrets(rows.select("doc", "doc.text"))
     clean = secrets.redact(F.col("doc.text"), F.col("secrets"))
     return found.select(F.col("doc").withField("text", clean).alias("doc")).select(
         F.col("doc").withField("n_chars", F.length("doc.text").cast("bigint")).alias("doc")
