@@ -122,9 +122,11 @@ def mixed(sized: DataFrame, plan: DataFrame) -> DataFrame:
 
 def repeated(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it."""
-    sized = measured(docs)
+    # Whole rows ride along in one column, so that none of their own columns is replaced.
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).select("doc", "doc.doc_id", "doc.text", "doc.source")
+    sized = measured(rows)
     plan = mixing_plan(materialize(sized.select("source", "size", "place"), "mixing_sizes"))
-    taken = mixed(sized.select(F.struct(*docs.columns).alias("doc"), "source", "place"), plan).where("copies > 0")
+    taken = mixed(sized.select("doc", "source", "place"), plan).where("copies > 0")
     return taken.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
