@@ -7,6 +7,7 @@ of a notice to a neighbouring diagonal, so those are merged.  What gathers enoug
 votes is compared with the notice word by word.
 """
 
+from collections.abc import Iterable
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -24,18 +25,67 @@ PHRASES = [
     ("apache-2", "Apache License, Version 2"),
     ("cc-by-nc", "CC BY-NC"),
 ]
-#: Opening words of well-known notices; small changes are allowed.
+#: Label, name and version of licences whose notices differ in little else.
+GNU_LICENSES = [
+    ("agpl-3", "GNU Affero General Public License", "3"),
+    ("gpl-2", "GNU General Public License", "2"),
+    ("gpl-3", "GNU General Public License", "3"),
+    ("lgpl-2", "GNU Library General Public License", "2"),
+    ("lgpl-2.1", "GNU Lesser General Public License", "2.1"),
+    ("lgpl-3", "GNU Lesser General Public License", "3"),
+]
+GNU_NOTICES = [
+    "licensed under the {name}, version {version}",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License",
+]
+CREATIVE_COMMONS = [
+    ("cc-by", "Attribution"),
+    ("cc-by-nc", "Attribution-NonCommercial"),
+    ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+    ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nd", "Attribution-NoDerivatives"),
+    ("cc-by-sa", "Attribution-ShareAlike"),
+]
+CREATIVE_COMMONS_VERSIONS = ["3.0 Unported", "4.0 International"]
+#: Opening words of well-known notices, in which small changes are allowed, and the phrases that
+#: must stand in them unchanged: they tell a licence from its siblings.
 NOTICES = [
-    ("apache-2", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("gpl-3", "licensed under the GNU General Public License, version 3"),
-    ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "apache-2",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
+        ["Apache License, Version 2"],
+    ),
+    (
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        [],
+    ),
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        [],
+    ),
+    (
+        "mpl-1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not use this file except in compliance with the License",
+        ["Mozilla Public License", "1.1"],
+    ),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ["Mozilla Public License", "2.0"]),
+    *(
+        (label, notice.format(name=name, version=version), [name, f"version {version}"])
+        for label, name, version in GNU_LICENSES
+        for notice in GNU_NOTICES
+    ),
+    *(
+        (label, f"This work is licensed under a Creative Commons {name} {version} License", [f"Commons {name} {version.split()[0]}"])
+        for label, name in CREATIVE_COMMONS
+        for version in CREATIVE_COMMONS_VERSIONS
+    ),
 ]
-TEMPLATES = PHRASES + NOTICES
-TEMPLATE_WORDS = [plain_words(text) for _, text in TEMPLATES]
+TEMPLATES = [(label, phrase, [phrase]) for label, phrase in PHRASES] + NOTICES
+TEMPLATE_WORDS = [plain_words(text) for _, text, _ in TEMPLATES]
+#: The phrases that must stand in each template's place, as words between single spaces.
+TELLING = [[b" %b " % b" ".join(plain_words(phrase)) for phrase in phrases] for _, _, phrases in TEMPLATES]
 GRAM_WORDS = 3
 #: Diagonals at most so far apart are merged.
 SHIFT = 2
@@ -106,14 +156,43 @@ def candidate_spans(texts: DataFrame) -> DataFrame:
     return merged.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("template", "first", "last")).alias("spans"))
 
 
-def agreement(words: list[bytes], template: int, first: int, last: int) -> float:
-    """Share of a template's words found, in order, where its votes say it lies; phrases agree wholly or not at all."""
+def agreement(words: list[bytes], template: int, first: int, last: int) -> tuple[float, int, int]:
+    """Share of a template's words found, in order, where its votes say it lies, and the words ``[start, end)`` that they span.
+
+    Phrases agree wholly or not at all.  So does a notice without the words that tell it from its siblings.
+    """
     wanted = TEMPLATE_WORDS[template]
-    there = words[max(0, first) : last + len(wanted)]
     if template < len(PHRASES):
-        return float(first >= 0 and there == wanted)
-    matcher = SequenceMatcher(None, wanted, there, autojunk=False)
-    return sum(block.size for block in matcher.get_matching_blocks()) / len(wanted)
+        end = first + len(wanted)
+        return float(first >= 0 and words[first:end] == wanted), first, end
+    begin = max(0, first)
+    # A word put in near the end moves the last ones too few to vote.
+    there = words[begin : last + len(wanted) + SHIFT]
+    blocks = [b for b in SequenceMatcher(None, wanted, there, autojunk=False).get_matching_blocks() if b.size]
+    if not blocks:
+        return 0.0, begin, begin
+    start, end = blocks[0].b, blocks[-1].b + blocks[-1].size
+    line = b" %b " % b" ".join(there[start:end])
+    told = all(phrase in line for phrase in TELLING[template])
+    return told * sum(b.size for b in blocks) / len(wanted), begin + start, begin + end
+
+
+def verified_notices(words: list[bytes], candidates: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, float]]:
+    """``(template, first, agreement)`` of the candidates ``(template, first, last)`` that the words bear out.
+
+    Where notices overlap, the one that agrees best stays, then the longest.  Phrases always stay.
+    """
+    found = [(template, max(0, first), *agreement(words, template, first, last)) for template, first, last in candidates]
+    found = [match for match in found if match[2] >= MIN_WORDS]
+    taken = bytearray(len(words))
+    kept = []
+    for template, first, share, start, end in sorted(found, key=lambda m: (-m[2], m[3] - m[4], m[0], m[1])):
+        if template >= len(PHRASES):
+            if any(taken[start:end]):
+                continue
+            taken[start:end] = b"\1" * (end - start)
+        kept.append((template, first, share))
+    return kept
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
@@ -133,12 +212,12 @@ def license_notices(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<struct<template:int,first:int,agreement:double>>")
     def verified(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        found = []
-        for text, candidates in zip(texts, spans, strict=True):
-            words = plain_words(text)
-            scores = [(s["template"], max(0, s["first"]), agreement(words, *(s[k] for k in ("template", "first", "last")))) for s in candidates]
-            found.append([score for score in scores if score[2] >= MIN_WORDS])
-        return pd.Series(found)
+        return pd.Series(
+            [
+                verified_notices(plain_words(text), [(s["template"], s["first"], s["last"]) for s in candidates])
+                for text, candidates in zip(texts, spans, strict=True)
+            ]
+        )
 
     checked = texts_with.join(spans, _same_document(texts_with, spans)).select(
         spans["doc_id"], spans["digest"], verified("text", "spans").alias("found")
@@ -155,7 +234,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document names, and where the phrases that name them stand."""
     found = license_notices(read_documents(spark, data_dir))
     exact = F.filter("found", lambda f: f["template"] < len(PHRASES))
-    names = F.array(*(F.lit(name) for name, _ in TEMPLATES))
+    names = F.array(*(F.lit(name) for name, *_ in TEMPLATES))
     labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda f: F.get(names, f["template"])))), ",")
     starts = F.transform(exact, lambda f: f["first"].cast("bigint"))
     return found.select(
