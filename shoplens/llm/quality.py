@@ -7,6 +7,7 @@ content lines decides whether it is kept.
 """
 
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,8 +25,8 @@ MAX_REPEATED = 50
 WINDOW_WORDS = 3
 #: Share of characters in content lines from which a text is kept.
 MIN_CONTENT = 0.5
-#: Labelled documents that the model is fitted on at most, picked by a hash of their ids.
-MAX_EXAMPLES = 2_000
+#: Labelled documents that the model is fitted on at most, picked by a hash of their ids, and lines of each.
+MAX_EXAMPLES, EXAMPLE_LINES = 2_000, 1_000
 #: In training, longer texts count as several sequences of so many lines.
 SEQUENCE_LINES = 16
 STEPS = 150
@@ -112,19 +113,38 @@ class LineModel:
         return sum(len(line) for line, label in zip(lines, labels, strict=True) if label) / max(1, sum(map(len, lines)))
 
 
-def fit(sequences: list[np.ndarray], labels: list[int]) -> LineModel:
-    """Fits the model by maximum likelihood to sequences whose lines all have the sequence's label.
+def interleaved(sequences: list[np.ndarray], labels: list[int], seed: int = 0) -> tuple[list[np.ndarray], list[list[int]]]:
+    """The sequences with a label for each line, followed by mixed ones that show the model how labels change.
 
-    Without sequences of both labels there is nothing to tell apart, and every line is content.
+    Every content sequence occurs once more with a stretch of a boilerplate one put between its lines, before or after them.
+    """
+    rng = np.random.default_rng(seed)
+    rows, wanted = list(sequences), [[label] * len(lines) for lines, label in zip(sequences, labels, strict=True)]
+    boilerplate = [lines for lines, label in zip(sequences, labels, strict=True) if label == BOILERPLATE and len(lines)]
+    for lines, label in zip(sequences, labels, strict=True):
+        if label == BOILERPLATE or not boilerplate:
+            continue
+        other = boilerplate[rng.integers(len(boilerplate))]
+        start = rng.integers(len(other))
+        stretch = other[start : start + rng.integers(1, len(other) + 1)]
+        at = rng.integers(len(lines) + 1)
+        rows.append(np.concatenate([lines[:at], stretch, lines[at:]]))
+        wanted.append([CONTENT] * at + [BOILERPLATE] * len(stretch) + [CONTENT] * (len(lines) - at))
+    return rows, wanted
+
+
+def fit(sequences: list[np.ndarray], labels: list[list[int]]) -> LineModel:
+    """Fits the model by maximum likelihood to sequences of lines, each line with its own label.
+
+    Without lines of both labels there is nothing to tell apart, and every line is content.
     """
     width = sequences[0].shape[1] if sequences else line_features(["a"], [False]).shape[1]
-    if len(set(labels)) < 2:
+    if len(set().union(*labels)) < 2:
         return LineModel(np.eye(width, 2)[:, ::-1] if width else np.zeros((0, 2)), np.zeros((2, 2)))
     n, longest = len(sequences), max(map(len, sequences))
-    features, real = np.zeros((n, longest, width)), np.zeros((n, longest), bool)
-    for i, rows in enumerate(sequences):
-        features[i, : len(rows)], real[i, : len(rows)] = rows, True
-    wanted = np.eye(2)[labels][:, None, :] * real[..., None]
+    features, real, wanted = np.zeros((n, longest, width)), np.zeros((n, longest), bool), np.zeros((n, longest, 2))
+    for i, (rows, own) in enumerate(zip(sequences, labels, strict=True)):
+        features[i, : len(rows)], real[i, : len(rows)], wanted[i, : len(rows)] = rows, True, np.eye(2)[own]
     pair_wanted = np.einsum("nti,ntj->ij", wanted[:, :-1], wanted[:, 1:])
     total = real.sum()
     theta, mean, square = np.zeros((3, width * 2 + 4))
@@ -154,16 +174,24 @@ def fit(sequences: list[np.ndarray], labels: list[int]) -> LineModel:
     return LineModel(theta[:-4].reshape(width, 2), theta[-4:].reshape(2, 2))
 
 
-def train(docs: DataFrame, labels: DataFrame) -> LineModel:
+def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> LineModel:
     """Fits the line model to documents labelled by ``quality``: lines of good ones are content, of others boilerplate.
 
-    At most MAX_EXAMPLES documents are used; only their lines' features reach the driver.
+    Texts of both kinds are also put together, as pages mix articles with boilerplate.  At most
+    ``max_examples`` documents are used, and of each at most EXAMPLE_LINES lines in a row, from a place that
+    a hash of the text picks; only these lines' features reach the driver.
     """
     picked = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-    picked = materialize(hashed_sample(picked, MAX_EXAMPLES), "quality_examples")
+    picked = materialize(hashed_sample(picked, max_examples), "quality_examples")
+
+    def some_features(text: str) -> np.ndarray:
+        lines, again = lines_with_words(text)
+        start = zlib.crc32(text.encode()) % max(1, len(lines) - EXAMPLE_LINES + 1)
+        part = slice(start, start + EXAMPLE_LINES)
+        return line_features(lines[part], again[part]).astype(np.float32).ravel()
 
-    def features(texts: list[str]) -> list[list[list[float]]]:
-        return [[line_features(*lines_with_words(t)).astype(np.float32).ravel() for t in texts]]
+    def features(texts: list[str]) -> list[list[np.ndarray]]:
+        return [[some_features(text) for text in texts]]
 
     found = map_texts(docs.select("doc_id", "text").join(picked, "doc_id"), "features array<float>", features, ("doc_id", "quality"))
     sequences, wanted = [], []
@@ -172,7 +200,7 @@ def train(docs: DataFrame, labels: DataFrame) -> LineModel:
         for start in range(0, len(lines), SEQUENCE_LINES):
             sequences.append(lines[start : start + SEQUENCE_LINES])
             wanted.append(CONTENT if row.quality else BOILERPLATE)
-    return fit(sequences, wanted)
+    return fit(*interleaved(sequences, wanted))
 
 
 def judged(docs: DataFrame, model: LineModel) -> DataFrame:
