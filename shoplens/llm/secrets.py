@@ -9,6 +9,8 @@ transitions, whose size the alphabet fixes, leaves the executors.
 """
 
 import math
+import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,37 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WORD_TEXTS = 2
 #: Log-likelihood ratio in nats from which a string counts as random: odds of about 3,000 to 1.
 MIN_RATIO = 8.0
+#: Matches of a text that are worked on together.
+BLOCK = 256
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each number of an array joined with all before it, as running sums or maxima; numbers are 0 or more.
+
+    Appending copies an array, so the numbers are joined in blocks first and then the blocks' totals.
+    """
+
+    def joined(part: Column) -> Column:
+        last = lambda done: F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0))
+        return F.aggregate(part, F.expr("cast(array() as array<int>)"), lambda done, n: F.array_append(done, join(last(done), n)))
+
+    def carried(blocks: Column) -> Column:
+        totals = joined(F.transform(blocks, lambda block: F.coalesce(F.try_element_at(block, F.lit(-1)), F.lit(0))))
+        before = lambda sums, i: F.coalesce(F.get(sums, i - 1), F.lit(0))
+        return _bound(
+            totals, lambda sums: F.flatten(F.transform(blocks, lambda block, i: F.transform(block, lambda n: join(before(sums, i), n))))
+        )
+
+    def in_blocks(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(BLOCK))
+        return _bound(F.transform(starts, lambda start: joined(F.slice(numbers, start, F.lit(BLOCK)))), carried)
+
+    return _bound(values, in_blocks)
 
 
 def _matches(text: Column, pattern: str, kind: str, possible: Column) -> Column:
@@ -41,21 +74,42 @@ def _matches(text: Column, pattern: str, kind: str, possible: Column) -> Column:
         F.regexp_extract_all(text, F.lit(rf"\G((?s:.*?))({pattern})"), F.lit(1)).alias("gap"),
         F.regexp_extract_all(text, F.lit(rf"\G((?s:.*?))({pattern})"), F.lit(2)).alias("value"),
     )
-    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
 
-    def add(found: Column, step: Column) -> Column:
-        start = F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0)) + F.length(step["gap"])
-        return F.array_append(
-            found,
-            F.struct(
-                start.alias("start"),
+    def placed(steps: Column) -> Column:
+        ends = _running(F.transform(steps, lambda step: F.length(step["gap"]) + F.length(step["value"])), operator.add)
+        return F.zip_with(
+            steps,
+            ends,
+            lambda step, end: F.struct(
+                (end - F.length(step["value"])).alias("start"),
                 F.lit(KINDS.index(kind)).alias("kind"),
-                (start + F.length(step["value"])).alias("end"),
+                end.alias("end"),
                 step["value"].alias("value"),
             ),
         )
 
-    return F.when(possible, F.aggregate(steps, none, add)).otherwise(none)
+    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
+    return F.when(possible, _bound(steps, placed)).otherwise(none)
+
+
+def _apart(candidates: Column, rules: Column) -> Column:
+    """The candidates that no rule's match overlaps; candidates do not overlap each other."""
+    is_candidate = lambda m: m["kind"] == KINDS.index(MARKOV)
+
+    def free(spans: Column) -> Column:
+        reach = _running(F.transform(spans, lambda m: F.when(is_candidate(m), 0).otherwise(m["end"])), F.greatest)
+        # Only what stands next can begin inside a candidate; any rule's match before it may reach into it.
+        return _bound(
+            reach,
+            lambda ends: F.filter(
+                spans,
+                lambda m, i: is_candidate(m)
+                & (F.coalesce(F.get(ends, i - 1), F.lit(0)) <= m["start"])
+                & (F.coalesce(F.get(spans, i + 1)["start"], m["end"]) >= m["end"]),
+            ),
+        )
+
+    return F.when(F.size(rules) == 0, candidates).otherwise(_bound(F.array_sort(F.concat(rules, candidates)), free))
 
 
 def with_candidates(docs: DataFrame) -> DataFrame:
@@ -71,10 +125,7 @@ def with_candidates(docs: DataFrame) -> DataFrame:
     valued = F.filter(
         found["assign"], lambda m: F.length(F.regexp_extract(m["value"], ASSIGNED, 1)) >= ASSIGNED_VALUE_CHARS
     )
-    free = F.filter(
-        _matches(text, CANDIDATE, MARKOV, has_long),
-        lambda m: ~F.exists("secret_rules", lambda r: (r["start"] < m["end"]) & (m["start"] < r["end"])),
-    )
+    free = _apart(_matches(text, CANDIDATE, MARKOV, has_long), F.col("secret_rules"))
     return (
         docs.withColumn("secret_candidates", text.rlike(CANDIDATE))
         .withColumn("secret_rules", F.array_sort(F.concat(valued, found["access"], found["hex"])))
@@ -194,22 +245,33 @@ def scan_secrets(docs: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
 
 
 def redact(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
-    """The text with every stretch that secrets cover replaced by ``mask``."""
-    kept = F.aggregate(
-        secrets,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda done, m: F.when(m["end"] <= done["at"], done).otherwise(
-            F.struct(
-                m["end"].alias("at"),
-                F.concat(
-                    done["text"],
-                    F.when(m["start"] >= done["at"], F.concat(F.substring(text, done["at"] + 1, m["start"] - done["at"]), F.lit(mask)))
-                    .otherwise(F.lit("")),
-                ).alias("text"),
-            )
-        ),
+    """The text with every stretch that secrets cover replaced by ``mask``.
+
+    Cutting a piece out of a text takes longer the further in it stands, so pieces are cut out of
+    the part that holds a block of secrets.
+    """
+
+    def clean(ends: Column) -> Column:
+        count = F.size(secrets)
+        done = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+
+        def block(first: Column) -> Column:
+            last = F.least(first + BLOCK, count) - 1
+
+            def piece(part: Column, i: Column) -> Column:
+                start = F.get(secrets, i)["start"]
+                before = F.substring(part, done(i) - done(first) + 1, start - done(i))
+                return F.when(start >= done(i), F.concat(before, F.lit(mask))).otherwise(F.lit(""))
+
+            part = F.substring(text, done(first) + 1, done(last + 1) - done(first))
+            return _bound(part, lambda part: F.array_join(F.transform(F.sequence(first, last), lambda i: piece(part, i)), ""))
+
+        blocks = F.transform(F.sequence(F.lit(0), count - 1, F.lit(BLOCK)), block)
+        return F.concat(F.array_join(blocks, ""), F.substring(text, done(count) + 1, F.length(text)))
+
+    return F.when(F.size(secrets) == 0, text).otherwise(
+        _bound(_running(F.transform(secrets, lambda m: m["end"]), F.greatest), clean)
     )
-    return F.when(F.size(secrets) == 0, text).otherwise(F.concat(kept["text"], F.substring(text, kept["at"] + 1, F.length(text))))
 
 
 def _listed(spans: Column) -> Column:
