@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoplens.defaults import AGE_AS_OF, LATE_ORDER_DELAY_SECONDS, ORDER_LINE_JOIN_SECONDS
 from shoplens.operators import changes as C
 from shoplens.operators import quality as Q
+from shoplens.operators import replica
 from shoplens.operators import revenue as R
 from shoplens.operators import sales as S
 from shoplens.operators.ranking import top_per_group
@@ -289,3 +290,8 @@ SELECT make_timestamptz(epoch_us(executed_at) // 3600000000 * 3600000000) AS hou
        count(*) AS entries, sum(n) AS changed_rows
 FROM e GROUP BY 1, 2, 3, 4
 """
+
+
+def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that contradict the rows stored before them, which shows where the change log lost some."""
+    return replica.contradictions(replica.changed_rows(read_binlog(spark, data_dir)))

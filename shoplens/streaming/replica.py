@@ -40,7 +40,7 @@ def start_table_mirror(spark: SparkSession, source: str | DataFrame, out: str, c
     """Applies the change log to ``<out>/rows``; rows whose image has no id go to ``<out>/quarantine``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = R.changed_rows(batch).persist()
+        rows = R.changed_rows(batch).drop("old_image").persist()
         effects = R.last_effects(R.table_effects(rows))
         write_batch(effects.select(*EFFECT_SCHEMA.fieldNames()), f"{out}/rows", batch_id, ["table_name"])
         write_batch(R.unnamed_rows(rows).select(*UNNAMED_SCHEMA.fieldNames()), f"{out}/quarantine", batch_id, ["table_name"])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.plans import activity, alerts, customers, dashboard, logs, orders, search, staff
+from shoplens.plans import activity, alerts, customers, dashboard, logs, marketing, orders, search, staff
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -51,6 +51,9 @@ CASES = {
     "app_sessions": (customers.app_sessions, customers.APP_SESSIONS_SQL),
     "purchase_funnel": (customers.purchase_funnel, customers.PURCHASE_FUNNEL_SQL),
     "items_bought_together": (customers.items_bought_together, customers.ITEMS_BOUGHT_TOGETHER_SQL),
+    "order_attribution": (marketing.order_attribution, marketing.ORDER_ATTRIBUTION_SQL),
+    "customer_segments": (marketing.customer_segments, marketing.CUSTOMER_SEGMENTS_SQL),
+    "identify_visitors": (marketing.identify_visitors, marketing.IDENTIFY_VISITORS_SQL),
     "payment_reconciliation": (customers.payment_reconciliation, customers.PAYMENT_RECONCILIATION_SQL),
 }
 
