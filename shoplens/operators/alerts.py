@@ -9,13 +9,15 @@ requires every account active on the device to be a claimant and no click
 at all.
 
 Work is done in 10 s panes first: events collapse to one row per (device,
-account, pane) before windows are formed, so a window is the union of its
-30 panes and raw events are never copied 30 times.  The arrays a document
-carries (accounts, items, actions) are only assembled for windows that
-alert, after throttling.
+account, pane).  A pane changes what windows hold at two window starts only:
+the first that contains it and the first after it.  Running sums over these
+changes tell what every window holds, so no pane is copied 30 times, and a
+row per window is made only for the windows a report returns.  The arrays a
+document carries (accounts, items, actions) are only assembled for windows
+that alert, after throttling.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.defaults import (
@@ -58,6 +60,30 @@ def pane_flags(ev: DataFrame, slide_s: int = ALERT_SLIDE_SECONDS) -> DataFrame:
     )
 
 
+def _account_spans(panes: DataFrame, window_s: int, slide_s: int, events: Column) -> DataFrame:
+    """What windows hold of each device and account, from the window start ``ws`` on up to ``until``.
+
+    ``coupon`` and ``click`` are numbers of panes and ``events`` is a sum.  Panes that
+    enter or leave together give equal rows, of which all but the last have an empty span.
+    """
+    _check(window_s, slide_s)
+    enters = F.struct((F.col("pane") - F.lit((window_s - slide_s) * 1000)).alias("ws"), F.lit(1).alias("sign"))
+    leaves = F.struct((F.col("pane") + F.lit(slide_s * 1000)).alias("ws"), F.lit(-1).alias("sign"))
+    counts = {"coupon": F.col("coupon").cast("int"), "click": F.col("click").cast("int"), "events": events}
+    changes = panes.select("mid", "uid", *[c.alias(name) for name, c in counts.items()], F.inline(F.array(enters, leaves)))
+    by_start = Window.partitionBy("mid", "uid").orderBy("ws")
+    return changes.select(
+        "mid", "uid", "ws", F.lead("ws").over(by_start).alias("until"),
+        *[F.sum(F.col(c) * F.col("sign")).over(by_start).alias(c) for c in counts],
+    )
+
+
+def _each_window(slide_s: int) -> Column:
+    """The window starts of a non-empty span, one row each."""
+    slide_ms = slide_s * 1000
+    return F.explode(F.sequence("ws", F.col("until") - F.lit(slide_ms), F.lit(slide_ms))).alias("ws")
+
+
 def _window_starts(pane: Column, window_s: int, slide_s: int) -> Column:
     """Starts of the windows containing a pane: pane - window + slide .. pane."""
     window_ms, slide_ms = window_s * 1000, slide_s * 1000
@@ -114,24 +140,31 @@ def alerting_windows_from_panes(
 ) -> DataFrame:
     """``(ws, mid)`` meeting the rule, from pane rows carrying ``coupon`` and ``click`` flags.
 
-    Only the two flags travel into the windows; the arrays a document
+    Accounts change a device's counts only where their own state changes.
+    These changes are summed per window start, so a device has at most one row
+    per slide, however many accounts and events it has.  The arrays a document
     carries are assembled later, for the windows that alert.
     """
-    _check(window_s, slide_s)
-    per_account = (
-        panes.select("mid", "uid", "coupon", "click", F.explode(_window_starts(F.col("pane"), window_s, slide_s)).alias("ws"))
-        .groupBy("ws", "mid", "uid")
-        .agg(F.bool_or("coupon").alias("coupon"), F.bool_or("click").alias("click"))
+    claims, clicks = F.col("coupon") > 0, F.col("click") > 0
+    if strict:
+        prevents = clicks | ((F.col("events") > 0) & ~claims)
+    else:
+        prevents = claims & clicks
+        panes = panes.where(F.col("coupon") | F.col("click"))
+    states = {"claimants": claims, "preventing": prevents}
+    by_start = Window.partitionBy("mid", "uid").orderBy("ws")
+    accounts = _account_spans(panes, window_s, slide_s, F.lit(1)).select(
+        "mid", "uid", "ws", *[state.cast("int").alias(name) for name, state in states.items()]
     )
-    per_device = per_account.groupBy("ws", "mid").agg(
-        F.count_if("coupon").alias("claimants"),
-        F.bool_or(F.col("coupon") & F.col("click")).alias("claimant_clicked"),
-        F.bool_and("coupon").alias("all_claimed"),
-        F.bool_or("click").alias("any_click"),
+    changes = accounts.select("mid", "ws", *[(F.col(s) - F.lag(s, 1, 0).over(by_start)).alias(s) for s in states])
+    changes = changes.where((F.col("claimants") != 0) | (F.col("preventing") != 0))
+    of_device = Window.partitionBy("mid").orderBy("ws")
+    per_device = changes.groupBy("mid", "ws").agg(*[F.sum(s).alias(s) for s in states]).select(
+        "mid", "ws", F.lead("ws").over(of_device).alias("until"), *[F.sum(s).over(of_device).alias(s) for s in states]
     )
-    rule = F.col("claimants") >= F.lit(min_claimants)
-    rule = rule & (F.col("all_claimed") & ~F.col("any_click") if strict else ~F.col("claimant_clicked"))
-    return per_device.where(rule).select("ws", "mid")
+    # A window without any claimant never alerts.
+    rule = (F.col("claimants") >= F.lit(max(min_claimants, 1))) & (F.col("preventing") == 0)
+    return per_device.where(rule).select(_each_window(slide_s), "mid")
 
 
 def candidate_events(ev: DataFrame, min_claimants: int = ALERT_MIN_CLAIMANTS) -> DataFrame:
@@ -139,7 +172,7 @@ def candidate_events(ev: DataFrame, min_claimants: int = ALERT_MIN_CLAIMANTS) ->
 
     A window's claimants are a subset of its device's claimants over all
     time, so no other device can alert: dropping them is exact and removes
-    most single-account devices before any event is spread over windows.
+    most single-account devices before any window is looked at.
     The device list is an aggregate with one row per device; the semi-join
     is left to adaptive execution to broadcast or shuffle by its size.
     """

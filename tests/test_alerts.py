@@ -10,6 +10,7 @@ from tests import brute
 from tests.conftest import data_dir
 
 T0 = int(dt.datetime(2026, 3, 1, 16, 0, 0, tzinfo=dt.timezone.utc).timestamp() * 1000)
+CENTURY_SECONDS = 100 * 365 * 86_400
 
 
 def made_up_events(spark, rows):
@@ -82,3 +83,17 @@ def test_rule_cases(spark):
     bystander = [("d", u, "coupon", "1", T0 + i) for i, u in enumerate("abc")] + [("d", "z", "clickItem", "1", T0 + 5)]
     assert count(bystander) == 30
     assert count(bystander, strict=True) == 0
+
+
+def documents_from_panes(ev, window_s, slide_s):
+    return AL.throttled_documents(AL.pane_contents(ev, slide_s), window_s, slide_s)
+
+
+@pytest.mark.parametrize("report", [
+    documents_from_panes,
+])
+def test_windows_without_an_alert_are_not_listed(spark, report):
+    # Each event lies in more windows than an array can hold.
+    claims = [("d", u, "coupon", "1", T0 + i) for i, u in enumerate("abc")]
+    ev = made_up_events(spark, [*claims, ("d", "a", "clickItem", "1", T0 + 5)])
+    assert report(ev, CENTURY_SECONDS, 1).count() == 0
