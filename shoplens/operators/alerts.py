@@ -84,22 +84,13 @@ def _each_window(slide_s: int) -> Column:
     return F.explode(F.sequence("ws", F.col("until") - F.lit(slide_ms), F.lit(slide_ms))).alias("ws")
 
 
-def _window_starts(pane: Column, window_s: int, slide_s: int) -> Column:
-    """Starts of the windows containing a pane: pane - window + slide .. pane."""
-    window_ms, slide_ms = window_s * 1000, slide_s * 1000
-    return F.sequence(pane - F.lit(window_ms - slide_ms), pane, F.lit(slide_ms))
-
-
 def window_activity(
     ev: DataFrame, window_s: int = ALERT_WINDOW_SECONDS, slide_s: int = ALERT_SLIDE_SECONDS
 ) -> DataFrame:
     """Per (window start ms ``ws``, device, account): coupon and click flags and the event count."""
-    _check(window_s, slide_s)
-    panes = pane_flags(ev, slide_s)
-    return (
-        panes.select("mid", "uid", "coupon", "click", "events", F.explode(_window_starts(F.col("pane"), window_s, slide_s)).alias("ws"))
-        .groupBy("ws", "mid", "uid")
-        .agg(F.bool_or("coupon").alias("coupon"), F.bool_or("click").alias("click"), F.sum("events").alias("events"))
+    spans = _account_spans(pane_flags(ev, slide_s), window_s, slide_s, F.col("events"))
+    return spans.where((F.col("events") > 0) & (F.col("until") > F.col("ws"))).select(
+        _each_window(slide_s), "mid", "uid", (F.col("coupon") > 0).alias("coupon"), (F.col("click") > 0).alias("click"), "events"
     )
 
 

@@ -97,3 +97,8 @@ def test_windows_without_an_alert_are_not_listed(spark, report):
     claims = [("d", u, "coupon", "1", T0 + i) for i, u in enumerate("abc")]
     ev = made_up_events(spark, [*claims, ("d", "a", "clickItem", "1", T0 + 5)])
     assert report(ev, CENTURY_SECONDS, 1).count() == 0
+
+
+def test_windows_without_a_claim_are_not_listed(spark):
+    ev = made_up_events(spark, [("d", "a", "clickItem", "1", T0)])
+    assert AL.coupon_claimants(ev, CENTURY_SECONDS, 1).count() == 0
