@@ -91,6 +91,7 @@ def documents_from_panes(ev, window_s, slide_s):
 
 @pytest.mark.parametrize("report", [
     documents_from_panes,
+    AL.alert_documents,
 ])
 def test_windows_without_an_alert_are_not_listed(spark, report):
     # Each event lies in more windows than an array can hold.
