@@ -89,9 +89,14 @@ def documents_from_panes(ev, window_s, slide_s):
     return AL.throttled_documents(AL.pane_contents(ev, slide_s), window_s, slide_s)
 
 
+def top_items(ev, window_s, slide_s):
+    return AL.top_alert_items(AL.alert_documents(ev, window_s, slide_s))
+
+
 @pytest.mark.parametrize("report", [
     documents_from_panes,
     AL.alert_documents,
+    top_items,
 ])
 def test_windows_without_an_alert_are_not_listed(spark, report):
     # Each event lies in more windows than an array can hold.
