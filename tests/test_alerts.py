@@ -97,6 +97,7 @@ def top_items(ev, window_s, slide_s):
     documents_from_panes,
     AL.alert_documents,
     top_items,
+    AL.coupon_alerts,
 ])
 def test_windows_without_an_alert_are_not_listed(spark, report):
     # Each event lies in more windows than an array can hold.
