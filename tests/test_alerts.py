@@ -85,6 +85,10 @@ def test_rule_cases(spark):
     assert count(bystander, strict=True) == 0
 
 
+def strict_alerts(ev, window_s, slide_s):
+    return AL.coupon_alerts(ev, window_s, slide_s, strict=True)
+
+
 def documents_from_panes(ev, window_s, slide_s):
     return AL.throttled_documents(AL.pane_contents(ev, slide_s), window_s, slide_s)
 
@@ -98,6 +102,7 @@ def top_items(ev, window_s, slide_s):
     AL.alert_documents,
     top_items,
     AL.coupon_alerts,
+    strict_alerts,
 ])
 def test_windows_without_an_alert_are_not_listed(spark, report):
     # Each event lies in more windows than an array can hold.
