@@ -162,14 +162,15 @@ ORDER_TABLE_SCHEMA = T.StructType(
 
 def start_orders_stream(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str, trigger: str = "10 seconds",
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keeps the order table current from the change log; unparseable orders also go to quarantine."""
+    """Keeps the order table current from the change log; unparseable orders also go to quarantine.
+
+    Both read the batch from its source, as a cached copy would hold the images of every table unpacked.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         images = C.decode_orders(C.order_images(batch)).select(*ORDER_TABLE_SCHEMA.fieldNames())
         write_batch(images, table, batch_id)
         write_batch(Q.rejected_orders(batch), f"{table}_quarantine", batch_id)
-        batch.unpersist()
 
     return start_batches(read_stream(spark, source, "binlog", max_files_per_trigger), handle, checkpoint, trigger, "orders")
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from shoplens.operators.sales import enrich_with_profile
 from shoplens.plans import alerts, orders
@@ -237,3 +238,13 @@ def test_a_buyer_with_many_sales_and_versions(spark):
     found = enrich_with_profile(sales, versions)
     assert found.count() == 100_000
     assert found.where(F.col("user_level").cast("int") != F.floor(F.col("order_detail_id").cast("int") / 100)).count() == 0
+
+
+@pytest.mark.parametrize("start, feed, bulky", [
+    (PL.start_orders_stream, "binlog", "rows IS NOT NULL"),
+])
+def test_streams_do_not_cache_the_bulk_of_a_feed(spark, work, monkeypatch, start, feed, bulky):
+    cached, persist = [], ClassicDataFrame.persist
+    monkeypatch.setattr(ClassicDataFrame, "persist", lambda df, *level: cached.append(df.where(bulky).count()) or persist(df, *level))
+    start(spark, f"{data_dir('sf0.001')}/{feed}.parquet", f"{work}/t", f"{work}/cp", PL.AVAILABLE_NOW).awaitTermination()
+    assert sum(cached) == 0
