@@ -21,6 +21,7 @@ from shoplens.defaults import (
     ALERT_WINDOW_SECONDS,
     ORDER_LINE_JOIN_SECONDS,
 )
+from shoplens.functions.times import local_date
 from shoplens.operators import alerts as AL
 from shoplens.operators import changes as C
 from shoplens.operators import quality as Q
@@ -57,17 +58,19 @@ ROUTED_SCHEMA = T.StructType(
 
 def start_log_router(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, trigger: str = "10 seconds",
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stamps and routes every post: ``<out>/topics`` by topic, ``<out>/archive`` by day, ``<out>/quarantine``."""
+    """Stamps and routes every post: ``<out>/topics`` by topic, ``<out>/archive`` by day, ``<out>/quarantine``.
+
+    Each of the three reads the batch from its source, as a cached copy would hold all bodies unpacked.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        posts = decode_posts(batch, keep_body=True).persist()
+        posts = decode_posts(batch, keep_body=True)
         routed = route_posts(posts)
         write_batch(routed.where(~F.col("malformed")).select("log_offset", "value", "log_date", "topic"),
                     f"{out}/topics", batch_id, ["topic"])
-        archive = posts.select("log_offset", "received_at", "logger_host", "body", "log_date")
+        archive = batch.select("log_offset", "received_at", "logger_host", "body", local_date(F.col("received_at")).alias("log_date"))
         write_batch(archive, f"{out}/archive", batch_id, ["log_date"])
         write_batch(Q.rejected_posts(posts), f"{out}/quarantine", batch_id)
-        posts.unpersist()
 
     return start_batches(read_stream(spark, source, "app_log", max_files_per_trigger), handle, checkpoint, trigger, "log_router")
 
