@@ -27,7 +27,7 @@ from shoplens.operators import changes as C
 from shoplens.operators import quality as Q
 from shoplens.operators import sales as S
 from shoplens.operators.activity import DAU_COLUMNS, drop_seen, first_launch
-from shoplens.operators.posts import decode_posts, route_posts
+from shoplens.operators.posts import STARTUP_FIELDS, decode_posts, non_empty, route_posts
 from shoplens.operators.revenue import gmv_hourly
 from shoplens.sources.keyed import read_batches, read_day, resolve, write_batch
 from shoplens.sources.tables import APP_LOG_SCHEMA
@@ -98,7 +98,8 @@ def start_dau_stream(spark: SparkSession, source: str | DataFrame, table: str, c
     the earliest across batches on read, so late rows of any age correct
     their own day and no state has to outlive a watermark.  Rows read,
     parsed and usable startups per batch are reported as the observed
-    metrics ``dau_stages`` of each progress report.
+    metrics ``dau_stages`` of each progress report.  A batch is decoded once and
+    cached without behaviour events and without the bodies of usable startups.
     """
     posts = decode_posts(read_stream(spark, source, "app_log", max_files_per_trigger), keep_body=True)
     is_startup = ~F.col("malformed") & F.coalesce(F.col("is_startup"), F.lit(False))
@@ -108,6 +109,11 @@ def start_dau_stream(spark: SparkSession, source: str | DataFrame, table: str, c
         F.count_if(~F.col("malformed")).alias("parsed"),
         F.count_if(is_startup & F.col("mid").isNotNull() & (F.col("mid") != F.lit(""))).alias("startups"),
     )
+    rejected = F.col("malformed") | ~non_empty(F.col("mid"))
+    used = observed.where(F.col("malformed") | is_startup).select(
+        "log_offset", "ts", "log_date", "log_hour", "malformed", "is_startup", *STARTUP_FIELDS,
+        F.when(rejected, F.col("body")).alias("body"),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -115,7 +121,7 @@ def start_dau_stream(spark: SparkSession, source: str | DataFrame, table: str, c
         write_batch(Q.rejected_posts(batch), f"{table}_quarantine", batch_id)
         batch.unpersist()
 
-    return start_batches(observed, handle, checkpoint, trigger, "dau")
+    return start_batches(used, handle, checkpoint, trigger, "dau")
 
 
 def start_first_batch_wins_stream(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,

@@ -243,6 +243,7 @@ def test_a_buyer_with_many_sales_and_versions(spark):
 @pytest.mark.parametrize("start, feed, bulky", [
     (PL.start_orders_stream, "binlog", "rows IS NOT NULL"),
     (PL.start_log_router, "app_log", "body IS NOT NULL"),
+    (PL.start_dau_stream, "app_log", "body IS NOT NULL AND NOT malformed AND mid <> ''"),
 ])
 def test_streams_do_not_cache_the_bulk_of_a_feed(spark, work, monkeypatch, start, feed, bulky):
     cached, persist = [], ClassicDataFrame.persist
