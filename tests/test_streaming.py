@@ -250,3 +250,11 @@ def test_streams_do_not_cache_the_bulk_of_a_feed(spark, work, monkeypatch, start
     monkeypatch.setattr(ClassicDataFrame, "persist", lambda df, *level: cached.append(df.where(bulky).count()) or persist(df, *level))
     start(spark, f"{data_dir('sf0.001')}/{feed}.parquet", f"{work}/t", f"{work}/cp", PL.AVAILABLE_NOW).awaitTermination()
     assert sum(cached) == 0
+
+
+def test_dashboard_job_does_not_cache_the_bulk_of_its_feeds(spark, monkeypatch):
+    cached, persist = [], ClassicDataFrame.persist
+    bulky = "body IS NOT NULL AND NOT malformed AND mid <> ''"
+    monkeypatch.setattr(ClassicDataFrame, "persist", lambda df, *level: cached.append(df.where(bulky).count()) or persist(df, *level))
+    jobs.realtime_dashboard(spark, data_dir("sf0.001"))
+    assert sum(cached) == 0
