@@ -32,6 +32,8 @@ from shoplens.operators.ranking import top_per_group
 
 COUPON = "coupon"
 CLICK_ITEM = "clickItem"
+# One device may send a large part of all events; its rows are dealt out in this many shares.
+DEVICE_SHARES = 16
 
 
 def alert_events(posts: DataFrame) -> DataFrame:
@@ -158,6 +160,18 @@ def alerting_windows_from_panes(
     return per_device.where(rule).select(_each_window(slide_s), "mid")
 
 
+def _on_devices(rows: DataFrame, devices: DataFrame, spread_by: list[str]) -> DataFrame:
+    """The rows of the listed devices (``mid``, each once).
+
+    Rows are matched on their device and a share number taken from ``spread_by``,
+    so no task gets all rows of a busy device.
+    """
+    share = F.pmod(F.hash(*spread_by), F.lit(DEVICE_SHARES))
+    every_share = F.explode(F.sequence(F.lit(0), F.lit(DEVICE_SHARES - 1)))
+    listed = devices.select("mid", every_share.alias("_share"))
+    return rows.withColumn("_share", share).join(listed, ["mid", "_share"], "left_semi").select(*rows.columns)
+
+
 def candidate_events(ev: DataFrame, min_claimants: int = ALERT_MIN_CLAIMANTS) -> DataFrame:
     """Events of devices on which at least ``min_claimants`` accounts ever claimed a coupon.
 
@@ -174,7 +188,7 @@ def candidate_events(ev: DataFrame, min_claimants: int = ALERT_MIN_CLAIMANTS) ->
         .where(F.col("claimants") >= F.lit(min_claimants))
         .select("mid")
     )
-    return ev.join(devices, "mid", "left_semi")
+    return _on_devices(ev, devices, ["uid", "ts"])
 
 
 def candidate_panes(panes: DataFrame, min_claimants: int = ALERT_MIN_CLAIMANTS) -> DataFrame:
@@ -190,7 +204,7 @@ def candidate_panes(panes: DataFrame, min_claimants: int = ALERT_MIN_CLAIMANTS)
         .where(F.col("claimants") >= F.lit(min_claimants))
         .select("mid")
     )
-    return panes.join(devices, "mid", "left_semi")
+    return _on_devices(panes, devices, ["uid", "pane"])
 
 
 def throttle(windows: DataFrame, window_s: int = ALERT_WINDOW_SECONDS, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import alerts as AL
 from shoplens.plans import alerts, logs
@@ -114,3 +115,26 @@ def test_windows_without_an_alert_are_not_listed(spark, report):
 def test_windows_without_a_claim_are_not_listed(spark):
     ev = made_up_events(spark, [("d", "a", "clickItem", "1", T0)])
     assert AL.coupon_claimants(ev, CENTURY_SECONDS, 1).count() == 0
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("candidates", [
+    AL.candidate_events,
+    lambda ev: AL.candidate_panes(AL.pane_contents(ev)),
+])
+def test_a_busy_device_is_shared_among_tasks(spark, shuffled_joins, candidates):
+    claims = [("busy", u, "coupon", "1", T0 + 10_000 * i) for i in range(100) for u in "abc"]
+    kept = candidates(made_up_events(spark, [*claims, ("quiet", "a", "coupon", "1", T0)]))
+    per_task = [r["count"] for r in kept.groupBy("mid", F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(per_task) == 300
+    assert max(per_task) < 150
