@@ -245,18 +245,20 @@ def details_from_panes(
     """The arrays of each alerting window: sorted claimants, their coupon items, their actions.
 
     ``windows`` has ``ws`` and ``mid`` and may carry more key columns (such
-    as ``alert_id``), which are kept.  Each window is spread over its panes
-    and joined to the pane contents of its device on (device, pane);
-    claimants are re-derived from those panes.  Actions are ordered by
+    as ``alert_id``), which are kept.  Time is cut into stretches as long as a
+    window, so a window lies in two of them at most: it is joined to its device's
+    panes there, and those outside the window are dropped.
+    Claimants are re-derived from the panes.  Actions are ordered by
     (ts, uid, evid) with repeats kept.
     """
     _check(window_s, slide_s)
-    slide_ms = slide_s * 1000
+    window_ms = window_s * 1000
     keys = windows.columns
-    n_panes = window_s // slide_s
-    last = F.col("ws") + F.lit((n_panes - 1) * slide_ms)
-    spread = windows.select(*keys, F.explode(F.sequence(F.col("ws"), last, F.lit(slide_ms))).alias("pane"))
-    in_window = spread.join(panes.select("mid", "pane", "uid", "coupon", "acts", "items"), ["mid", "pane"])
+    last = F.col("ws") + F.lit(window_ms - slide_s * 1000)
+    stretches = F.array_distinct(F.array(floor_div(F.col("ws"), window_ms), floor_div(last, window_ms)))
+    placed = windows.select(*keys, last.alias("last"), F.explode(stretches).alias("stretch"))
+    contents = panes.select("mid", "pane", "uid", "coupon", "acts", "items", floor_div(F.col("pane"), window_ms).alias("stretch"))
+    in_window = placed.join(contents, ["mid", "stretch"]).where(F.col("pane").between(F.col("ws"), F.col("last")))
     claim = in_window.groupBy(*keys, "uid").agg(
         F.bool_or("coupon").alias("coupon"),
         F.flatten(F.collect_list("acts")).alias("acts"),

@@ -112,6 +112,13 @@ def test_windows_without_an_alert_are_not_listed(spark, report):
     assert report(ev, CENTURY_SECONDS, 1).count() == 0
 
 
+def test_panes_of_a_window_are_not_listed(spark):
+    claims = made_up_events(spark, [("d", u, "coupon", "1", T0 + i) for i, u in enumerate("abc")])
+    windows = spark.createDataFrame([("d", T0 - 1000)], "mid string, ws long")
+    found = AL.alert_details(claims, windows, CENTURY_SECONDS, 1).collect()
+    assert [(r.uids, r.item_ids, r.events) for r in found] == [(["a", "b", "c"], ["1"], ["coupon"] * 3)]
+
+
 def test_windows_without_a_claim_are_not_listed(spark):
     ev = made_up_events(spark, [("d", "a", "clickItem", "1", T0)])
     assert AL.coupon_claimants(ev, CENTURY_SECONDS, 1).count() == 0
